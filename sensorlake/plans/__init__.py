@@ -15,17 +15,24 @@ returns it.
 from __future__ import annotations
 
 import os
+import re
 
 HERE = os.path.dirname(__file__)
 
 
 def reference_sql(name: str) -> str | None:
-    """The DuckDB statement stating what report ``name`` returns, if it has one."""
+    """The DuckDB statement stating what report ``name`` returns, if it has one.
+
+    A statement may use another one as a subquery by writing ``{{other}}``.
+    """
     path = os.path.join(HERE, f"{name}.sql")
     if not os.path.exists(path):
         return None
     with open(path, encoding="utf-8") as fh:
-        return fh.read()
+        text = fh.read()
+    for part in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + part + "}}", "(\n" + reference_sql(part).rstrip().rstrip(";") + "\n)")
+    return text
 
 
 def reference_sql_names() -> list[str]:
