@@ -41,15 +41,15 @@ class ModelSpec:
         if self.name == "status":
             return RandomForestClassifier(
                 labelCol=self.label, featuresCol="features", predictionCol=self.prediction,
-                probabilityCol=f"{self.name}_probability",
-                rawPredictionCol=f"{self.name}_raw", numTrees=10, maxDepth=5, maxBins=32,
+                probabilityCol=f"_{self.name}_probability",
+                rawPredictionCol=f"_{self.name}_raw", numTrees=10, maxDepth=5, maxBins=32,
                 impurity="gini", bootstrap=True, featureSubsetStrategy="auto", seed=SEED,
                 **self.params)
         if self.name == "anomaly":
             return LogisticRegression(
                 labelCol=self.label, featuresCol="features", predictionCol=self.prediction,
-                probabilityCol=f"{self.name}_probability",
-                rawPredictionCol=f"{self.name}_raw", maxIter=100, regParam=0.0, tol=1e-6,
+                probabilityCol=f"_{self.name}_probability",
+                rawPredictionCol=f"_{self.name}_raw", maxIter=100, regParam=0.0, tol=1e-6,
                 standardization=True, fitIntercept=True, threshold=0.5, **self.params)
         from pyspark.ml.regression import GBTRegressor
         return GBTRegressor(labelCol=self.label, featuresCol="features",

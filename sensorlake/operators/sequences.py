@@ -35,14 +35,14 @@ def carry_max(df: DataFrame, keys: list[str], value: Column, name: str,
     return df.join(seeds, [*keys, slice_col], "left")
 
 
-def carry_tail(df: DataFrame, time_ms: Column, frame_ms: int, slice_seconds: int,
-               slice_col: str = "_slice") -> DataFrame:
+def carry_tail(df: DataFrame, time_ticks: Column, frame_ticks: int, slice_seconds: int,
+               ticks_per_second: int = 1000, slice_col: str = "_slice") -> DataFrame:
     """Copies of the rows each slice needs from earlier slices for a trailing frame of
-    ``frame_ms``: a row at t is copied into every later slice s with
-    start(s) - frame_ms <= t. Copies are marked ``_own = false``."""
-    width_ms = int(slice_seconds) * 1000
-    last_needed = ((time_ms + F.lit(frame_ms)) - F.pmod(time_ms + F.lit(frame_ms),
-                                                        F.lit(width_ms))) / width_ms
+    ``frame_ticks``: a row at t is copied into every later slice s with
+    start(s) - frame <= t. Copies are marked ``_own = false``."""
+    width = int(slice_seconds) * int(ticks_per_second)
+    reach = time_ticks + F.lit(int(frame_ticks))
+    last_needed = (reach - F.pmod(reach, F.lit(width))) / width
     first = F.col(slice_col) + 1
     targets = F.when(last_needed.cast("long") >= first,
                      F.sequence(first, last_needed.cast("long")))

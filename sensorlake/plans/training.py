@@ -155,7 +155,7 @@ def save_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
         spec = ml.SPECS[row["model"]]
         used = spec.usable(df)
         first = ml.predict(row["fitted"], used).withColumnRenamed("prediction", "_fitted")
-        first = first.drop("features", f"{spec.name}_probability", f"{spec.name}_raw")
+        first = first.drop("features", f"_{spec.name}_probability", f"_{spec.name}_raw")
         both = ml.predict(ml.load(f"{model_dir}/{spec.name}"), first)
         cmp = both.agg(
             F.count(F.lit(1)).alias("rows_compared"),

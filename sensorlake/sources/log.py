@@ -56,15 +56,20 @@ def kafka_publish_options(bootstrap_servers: str, topic: str = TOPIC) -> dict:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
 
 
-def replay_log(log: DataFrame, folder: str, slices: int = 10) -> list[float]:
+def replay_log(log: DataFrame, folder: str, slices: int = 10,
+               drop_copies: bool = True) -> list[float]:
     """Land an exported log in ``folder`` as ``slices`` files of about equal size, in
     broker-time order, for a file-source stream to pick up one slice per trigger.
 
-    Slice boundaries are approximate quantiles of the broker timestamp, so the
-    cut is computed in one distributed pass; a record and its copies (same
-    broker time) always land in the same slice. Each slice is written by its
-    own job, oldest first, so the stream sees them in arrival order.
+    A topic holds one record per (topic, partition, offset), so whole copies
+    that an export repeated are dropped first (``drop_copies``). Slice
+    boundaries are approximate quantiles of the broker timestamp, computed in
+    one distributed pass; a record and its copies (same broker time) always
+    land in the same slice. Each slice is written by its own job, oldest
+    first, so the stream sees them in arrival order.
     """
+    if drop_copies:
+        log = log.dropDuplicates(["topic", "partition", "offset"])
     t = F.unix_micros("timestamp").cast("double")
     probs = [i / slices for i in range(1, slices)]
     cuts = log.select(t.alias("t")).approxQuantile("t", probs, 0.001) if slices > 1 else []
