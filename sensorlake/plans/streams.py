@@ -39,7 +39,7 @@ def _landing(spark: SparkSession, data_dir: str, base: str, slices: int = SLICES
 def run_with_restart(start: Callable[..., StreamingQuery], stop_after: int = 2) -> None:
     """Run one micro-batch (one landed slice) per trigger, stop after ``stop_after``
     batches, then restart from the same checkpoint until the source is drained."""
-    first = start(max_files_per_trigger=1, available_now=False, processing_time="0 seconds")
+    first = start(max_files_per_trigger=1, available_now=False, processing_time="2 seconds")
     runner.await_batches(first, stop_after)
     runner.drain(start(max_files_per_trigger=1, available_now=True, processing_time=None))
 
