@@ -70,20 +70,27 @@ def parse_records(records: DataFrame) -> DataFrame:
     df = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
         raw.alias("raw"))
-    doc = F.try_parse_json("raw")
-    is_object = doc.isNotNull() & F.col("raw").rlike(r"^\s*\{")
-    df = df.withColumn("_doc", F.when(is_object, doc)).withColumn("_obj", is_object)
+    # The JSON text is parsed, and its fields typed, once per record. Producing
+    # them through one-element generators keeps the optimizer from copying the
+    # parse into every later filter on a parsed field (filters are not pushed
+    # below a generator).
+    df = df.select("*", F.explode(F.array(F.try_parse_json("raw"))).alias("_parsed"))
+    is_object = F.col("_parsed").isNotNull() & F.col("raw").rlike(r"^\s*\{")
+    doc = F.when(is_object, F.col("_parsed"))
 
     values, wrong = {}, []
     for name, kind in READING_FIELDS:
-        item = F.variant_get(F.col("_doc"), f"$.{name}", "variant")
+        item = F.variant_get(doc, f"$.{name}", "variant")
         item_kind = F.schema_of_variant(item)
         ok = _kind_ok(item_kind, kind)
         values[name] = F.when(ok, F.try_variant_get(item, "$", _SPARK_TYPE[kind]))
         wrong.append(F.when(item.isNotNull() & (item_kind != "VOID") & ~ok, F.lit(name)))
     wrong_fields = F.array_sort(F.array_compact(F.array(*wrong)))
-    df = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()],
-                   wrong_fields.alias("wrong_fields"))
+    fields = F.struct(is_object.alias("_obj"), *[v.alias(f"_v_{k}") for k, v in values.items()],
+                      wrong_fields.alias("wrong_fields"))
+    df = (df.select("topic", "partition", "offset", "broker_ts", "raw", fields.alias("_fields"))
+          .select("topic", "partition", "offset", "broker_ts", "raw",
+                  F.inline(F.array("_fields"))))
 
     reason = (F.when(F.col("raw").isNull(), F.lit("null_value"))
               .when(~F.col("_obj"), F.lit("not_json"))

@@ -1,0 +1,59 @@
+"""Every job that has a DuckDB statement returns exactly what the statement states.
+
+Run over the smallest scale and over the odd tables (nulls, repeated rows and
+repeated keys)."""
+
+import importlib
+
+import pytest
+
+from sensorlake.plans import reference_sql
+from tests.compare import assert_same
+
+BATCH = {
+    "reports": ["pivot_points", "scan_points", "sensor_stats", "sensor_trends", "anomalies",
+                "newest_n_per_sensor", "sensor_locations", "historical_comparison",
+                "pack_series", "sensor_correlation"],
+    "messages": ["ingest_messages", "message_rejects", "envelope_decode",
+                 "dedupe_replayed_records", "offset_ranges", "parse_location",
+                 "placeholder_scores", "compute_features", "global_features",
+                 "flag_late_readings", "throughput_per_minute", "message_quality_daily",
+                 "write_points"],
+    "training": ["global_stats", "anomaly_label", "sigma_label", "export_training_csv",
+                 "read_training_csv", "assemble_features"],
+    "monitoring": ["threshold_status", "geo_grid", "anomaly_severity", "actual_vs_predicted",
+                   "anomaly_timeline", "reading_histogram", "anomaly_factors", "alert_history",
+                   "anomaly_runs", "roc_curve", "hourly_rollup", "union_measurements",
+                   "format_location"],
+}
+STREAMS = ["upsert_scored_documents", "restart_scoring_stream", "latest_reading_upsert",
+           "stream_temperature_alerts", "stream_points_ingest"]
+
+CASES = [(m, n) for m, names in BATCH.items() for n in names]
+
+
+def _run(spark, module, name, folder):
+    fn = getattr(importlib.import_module(f"sensorlake.plans.{module}"), name)
+    assert_same(fn(spark, folder), reference_sql(name), folder)
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql_smallest(spark, sf0001, module, name):
+    _run(spark, module, name, sf0001)
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql_odd(spark, odd, module, name):
+    _run(spark, module, name, odd)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_match_reference_sql(spark, sf0001, name):
+    _run(spark, "streams", name, sf0001)
+
+
+def test_every_statement_has_a_job():
+    from sensorlake.plans import reference_sql_names
+    helpers = {"parsed_messages", "placeholder_documents"}
+    known = {n for _, n in CASES} | set(STREAMS) | helpers
+    assert set(reference_sql_names()) <= known
