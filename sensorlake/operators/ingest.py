@@ -30,13 +30,20 @@ def decode_envelope(log: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value_text"))
 
 
-def dedupe_records(log: DataFrame) -> DataFrame:
+def dedupe_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (topic, partition, offset): drop whole copies from a replayed export.
 
     Copies are equal, so any one may be kept. Producer retries (same value,
-    new offset) are distinct records and stay.
+    new offset) are distinct records and stay. The log is hash-partitioned on
+    the record key into ``partitions`` tasks (default: the session's shuffle
+    width); the dedupe reuses that partitioning, and the CPU-heavy JSON parse
+    that follows keeps the full width instead of the few partitions adaptive
+    execution would coalesce a byte-small shuffle into.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    if log.isStreaming:
+        return log.dropDuplicates(RECORD_KEY)
+    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.repartition(n, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def count_copies(log: DataFrame) -> DataFrame:
@@ -77,16 +84,24 @@ def parse_records(records: DataFrame) -> DataFrame:
     df = df.select("*", F.explode(F.array(F.try_parse_json("raw"))).alias("_parsed"))
     is_object = F.col("_parsed").isNotNull() & F.col("raw").rlike(r"^\s*\{")
     doc = F.when(is_object, F.col("_parsed"))
-
-    values, wrong = {}, []
+    names = [name for name, _ in READING_FIELDS]
+    # Small staged projections (extract, then kind, then typed value) keep each
+    # step within whole-stage code generation.
+    df = df.select("topic", "partition", "offset", "broker_ts", "raw", is_object.alias("_obj"),
+                   *[F.variant_get(doc, f"$.{n}", "variant").alias(f"_i_{n}") for n in names])
+    df = df.select("*", *[F.schema_of_variant(f"_i_{n}").alias(f"_k_{n}") for n in names])
+
+    values, wrong = {}, {}
+    empty = F.array().cast("array<string>")
     for name, kind in READING_FIELDS:
-        item = F.variant_get(doc, f"$.{name}", "variant")
-        item_kind = F.schema_of_variant(item)
+        item, item_kind = F.col(f"_i_{name}"), F.col(f"_k_{name}")
         ok = _kind_ok(item_kind, kind)
         values[name] = F.when(ok, F.try_variant_get(item, "$", _SPARK_TYPE[kind]))
-        wrong.append(F.when(item.isNotNull() & (item_kind != "VOID") & ~ok, F.lit(name)))
-    wrong_fields = F.array_sort(F.array_compact(F.array(*wrong)))
-    fields = F.struct(is_object.alias("_obj"), *[v.alias(f"_v_{k}") for k, v in values.items()],
+        wrong[name] = F.when(item.isNotNull() & (item_kind != "VOID") & ~ok,
+                             F.array(F.lit(name))).otherwise(empty)
+    # Concatenated in name order, so the list comes out sorted.
+    wrong_fields = F.concat(*[wrong[n] for n in sorted(wrong)])
+    fields = F.struct("_obj", *[v.alias(f"_v_{k}") for k, v in values.items()],
                       wrong_fields.alias("wrong_fields"))
     df = (df.select("topic", "partition", "offset", "broker_ts", "raw", fields.alias("_fields"))
           .select("topic", "partition", "offset", "broker_ts", "raw",

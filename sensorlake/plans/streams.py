@@ -195,3 +195,18 @@ def stream_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     runner.drain(start(max_files_per_trigger=1, available_now=True))
     return spark.read.parquet(folder).select("row_id", "measurement", "sensor_id", "time",
                                              "field", "value", "date")
+
+
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer features maintained per sensor in a stream with keyed state (with a stop
+    and restart); late readings are flagged and get null features."""
+    from sensorlake.streaming import features as stream_feats
+    base = run_folder(spark, "stream_features")
+    source = _landing(spark, data_dir, base)
+    table, checkpoint = f"{base}/features", f"{base}/checkpoint"
+
+    def start(**kw):
+        return stream_feats.start_stream_features(spark, source, table, checkpoint, **kw)
+
+    run_with_restart(start)
+    return stream_feats.read_feature_table(spark, table)
