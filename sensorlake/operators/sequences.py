@@ -35,18 +35,16 @@ def carry_max(df: DataFrame, keys: list[str], value: Column, name: str,
     return df.join(seeds, [*keys, slice_col], "left")
 
 
-def carry_tail(df: DataFrame, time_ticks: Column, frame_ticks: int, slice_seconds: int,
-               ticks_per_second: int = 1000, slice_col: str = "_slice") -> DataFrame:
-    """Copies of the rows each slice needs from earlier slices for a trailing frame of
-    ``frame_ticks``: a row at t is copied into every later slice s with
-    start(s) - frame <= t. Copies are marked ``_own = false``."""
+def with_tail_copies(df: DataFrame, time_ticks: Column, frame_ticks: int, slice_seconds: int,
+                     ticks_per_second: int = 1000, slice_col: str = "_slice") -> DataFrame:
+    """Each row once in its own slice (``_own = true``) plus a copy in every later slice
+    whose trailing frame reaches back to it (``_own = false``), in a single pass:
+    one explode instead of a union, so the input is computed once."""
     width = int(slice_seconds) * int(ticks_per_second)
     reach = time_ticks + F.lit(int(frame_ticks))
-    last_needed = (reach - F.pmod(reach, F.lit(width))) / width
-    first = F.col(slice_col) + 1
-    targets = F.when(last_needed.cast("long") >= first,
-                     F.sequence(first, last_needed.cast("long")))
-    return (df.withColumn("_targets", targets)
-            .where(F.col("_targets").isNotNull())
-            .withColumn(slice_col, F.explode("_targets")).drop("_targets")
-            .withColumn("_own", F.lit(False)))
+    last_needed = ((reach - F.pmod(reach, F.lit(width))) / width).cast("long")
+    own = F.col(slice_col)
+    targets = F.sequence(own, F.greatest(own, last_needed))
+    return (df.withColumn("_target", F.explode(targets))
+            .withColumn("_own", F.col("_target") == F.col(slice_col))
+            .withColumn(slice_col, F.col("_target")).drop("_target"))
