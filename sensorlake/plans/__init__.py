@@ -8,7 +8,7 @@ Jobs that write output put it in a fresh folder under the shared
 ``spark.checkpoint.dir``.
 
 Several reports have a DuckDB statement beside their code (``<name>.sql``) that
-states the same result over views named after the tables; ``reference_sql``
+states the same result over views named after the tables; ``duckdb_sql``
 returns it.
 """
 
@@ -20,7 +20,7 @@ import re
 HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement stating what report ``name`` returns, if it has one.
 
     A statement may use another one as a subquery by writing ``{{other}}``.
@@ -31,9 +31,9 @@ def reference_sql(name: str) -> str | None:
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     for part in re.findall(r"\{\{(\w+)\}\}", text):
-        text = text.replace("{{" + part + "}}", "(\n" + reference_sql(part).rstrip().rstrip(";") + "\n)")
+        text = text.replace("{{" + part + "}}", "(\n" + duckdb_sql(part).rstrip().rstrip(";") + "\n)")
     return text
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.session import table_path, use_utc
 from sensorlake.sources.log import read_message_log
 
-# Reference instant of the monthly review: reports look back from here.
+# Instant of the monthly review: reports look back from here.
 REVIEW_AS_OF = "2025-03-31 00:00:00"
 
 MESSAGES = "sensor_messages"

@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-from sensorlake.plans import reference_sql
+from sensorlake.plans import duckdb_sql
 from tests.compare import assert_same
 
 BATCH = {
@@ -34,26 +34,26 @@ CASES = [(m, n) for m, names in BATCH.items() for n in names]
 
 def _run(spark, module, name, folder):
     fn = getattr(importlib.import_module(f"sensorlake.plans.{module}"), name)
-    assert_same(fn(spark, folder), reference_sql(name), folder)
+    assert_same(fn(spark, folder), duckdb_sql(name), folder)
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_smallest(spark, sf0001, module, name):
+def test_matches_duckdb_sql_smallest(spark, sf0001, module, name):
     _run(spark, module, name, sf0001)
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_odd(spark, odd, module, name):
+def test_matches_duckdb_sql_odd(spark, odd, module, name):
     _run(spark, module, name, odd)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_streams_match_reference_sql(spark, sf0001, name):
+def test_streams_match_duckdb_sql(spark, sf0001, name):
     _run(spark, "streams", name, sf0001)
 
 
 def test_every_statement_has_a_job():
-    from sensorlake.plans import reference_sql_names
+    from sensorlake.plans import duckdb_sql_names
     helpers = {"parsed_messages", "placeholder_documents"}
     known = {n for _, n in CASES} | set(STREAMS) | helpers
-    assert set(reference_sql_names()) <= known
+    assert set(duckdb_sql_names()) <= known
