@@ -33,7 +33,8 @@ def decode_envelope(log: DataFrame) -> DataFrame:
 def dedupe_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (topic, partition, offset): drop whole copies from a replayed export.
 
-    Copies are equal, so any one may be kept. Producer retries (same value,
+    Rows equal in (topic, partition, offset) are whole copies, so a hash
+    ``distinct`` removes them without sorting. Producer retries (same value,
     new offset) are distinct records and stay. The log is hash-partitioned on
     the record key into ``partitions`` tasks (default: the session's shuffle
     width); the dedupe reuses that partitioning, and the CPU-heavy JSON parse
@@ -43,18 +44,14 @@ def dedupe_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
     if log.isStreaming:
         return log.dropDuplicates(RECORD_KEY)
     n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return log.repartition(n, *RECORD_KEY).dropDuplicates(RECORD_KEY)
+    return log.repartition(n, *RECORD_KEY).distinct()
 
 
 def count_copies(log: DataFrame) -> DataFrame:
-    """Distinct records with ``copies``, the number of input rows each had."""
-    return (log.groupBy(*RECORD_KEY)
-            .agg(F.any_value("key").alias("key"), F.any_value("value").alias("value"),
-                 F.any_value("timestamp").alias("timestamp"),
-                 F.any_value("timestampType").alias("timestampType"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select("key", "value", "topic", "partition", "offset", "timestamp",
-                    "timestampType", "copies"))
+    """Distinct records with ``copies``, the number of input rows each had (copies are
+    equal in every column, so grouping by all of them is a plain hash aggregate)."""
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    return log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
 def _kind_ok(kind: Column, expected: str) -> Column:

@@ -48,3 +48,17 @@ def with_tail_copies(df: DataFrame, time_ticks: Column, frame_ticks: int, slice_
     return (df.withColumn("_target", F.explode(targets))
             .withColumn("_own", F.col("_target") == F.col(slice_col))
             .withColumn(slice_col, F.col("_target")).drop("_target"))
+
+
+def carry_previous_slice(df: DataFrame, keys: list[str], columns: list[str], name: str,
+                         slice_col: str = "_slice") -> DataFrame:
+    """Add ``name``: a struct of ``columns`` as they stand in the latest earlier slice of
+    the same keys. ``columns`` must be constant within a (keys, slice) group (e.g.
+    the value of the slice's last row, taken with a window). The per-slice table
+    is a hash aggregate; ``lag`` over it (per key, ordered by slice) finds the
+    previous non-empty slice, and the result joins back on (keys, slice)."""
+    per_slice = df.groupBy(*keys, slice_col).agg(*[F.max(c).alias(c) for c in columns])
+    w = Window.partitionBy(*keys).orderBy(slice_col)
+    seeds = per_slice.select(*keys, slice_col,
+                             F.lag(F.struct(*columns)).over(w).alias(name))
+    return df.join(seeds, [*keys, slice_col], "left")
