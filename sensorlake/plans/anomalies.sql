@@ -7,9 +7,9 @@ WITH wide AS (
          arg_max(value, write_seq) FILTER (WHERE field = 'anomaly_prediction') AS anomaly_prediction,
          arg_max(value, write_seq) FILTER (WHERE field = 'latitude') AS latitude,
          arg_max(value, write_seq) FILTER (WHERE field = 'longitude') AS longitude
-  FROM sensor_points
+  FROM points_utc
   WHERE measurement = 'sensor_data' AND sensor_id IS NOT NULL
-    AND time >= TIMESTAMPTZ '2025-03-30 00:00:00+00' AND time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+    AND time >= TIMESTAMP '2025-03-30 00:00:00' AND time < TIMESTAMP '2025-03-31 00:00:00'
   GROUP BY sensor_id, time
 )
 SELECT sensor_id, time AS timestamp, temperature, humidity, anomaly_prediction,

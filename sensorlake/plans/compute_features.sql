@@ -12,8 +12,8 @@ WITH r AS (
          f AS (PARTITION BY sensor_id ORDER BY ms RANGE BETWEEN 300000 PRECEDING AND CURRENT ROW)
 )
 SELECT row_id, sensor_id, ts, temperature, humidity,
-       CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
-       CAST(dayofweek(ts AT TIME ZONE 'UTC') AS INTEGER) AS day_of_week,
+       CAST(hour(ts) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek(ts) AS INTEGER) AS day_of_week,
        coalesce((t - pt) / 100.0::DOUBLE, 0.0) AS temp_change_rate,
        coalesce((h - ph) / 100.0::DOUBLE, 0.0) AS humidity_change_rate,
        sign(s) * ((2 * abs(s) + n) // (2 * n)) / 100.0::DOUBLE AS avg_temp_last_5min,

@@ -2,4 +2,4 @@
 SELECT topic, partition, "offset", timestamp AS broker_ts,
        CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text,
        CASE WHEN value IS NOT NULL THEN decode(value) END AS value_text
-FROM sensor_messages
+FROM messages_utc

@@ -9,7 +9,7 @@ WITH p AS (
             AND TRY_CAST(trim(parts[2]) AS DOUBLE) BETWEEN -180 AND 180 AS loc_ok
   FROM p
 ), q AS (
-  SELECT CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS records,
+  SELECT CAST(broker_ts AS DATE) AS date, count(*) AS records,
          count(*) FILTER (WHERE reason = 'null_value') AS null_value,
          count(*) FILTER (WHERE reason = 'not_json') AS not_json,
          count(*) FILTER (WHERE reason = 'wrong_type') AS wrong_type,
@@ -18,7 +18,7 @@ WITH p AS (
          count(*) FILTER (WHERE NOT bad AND location <> '' AND NOT coalesce(loc_ok, false)) AS bad_location
   FROM v GROUP BY 1
 ), l AS (
-  SELECT CAST(arrival AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS late
+  SELECT CAST(arrival AS DATE) AS date, count(*) AS late
   FROM {{flag_late_readings}} WHERE late GROUP BY 1
 )
 SELECT q.date, records, null_value, not_json, wrong_type, no_timestamp, no_location, bad_location,

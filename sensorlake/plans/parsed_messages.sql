@@ -1,7 +1,7 @@
 -- Distinct log records parsed with diagnostics: typed reading fields (wrong-typed read as null, measures
 -- and integer fields filled with 0), raw text, broker time, reject reason and sorted wrong fields.
 WITH rec AS (
-  SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", timestamp AS broker_ts, value FROM sensor_messages
+  SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", timestamp AS broker_ts, value FROM messages_utc
 ), txt AS (
   SELECT partition, "offset", broker_ts, CASE WHEN value IS NOT NULL THEN decode(value) END AS raw FROM rec
 ), obj AS (
@@ -60,7 +60,7 @@ WITH rec AS (
 )
 SELECT concat_ws('_', sensor_id, partition, "offset") AS row_id,
        sensor_id,
-       CASE WHEN ts_ms IS NOT NULL THEN to_timestamp(0) + to_microseconds(ts_ms * 1000) END AS ts,
+       CASE WHEN ts_ms IS NOT NULL THEN make_timestamp(ts_ms * 1000) END AS ts,
        coalesce(temperature, 0.0) AS temperature,
        coalesce(humidity, 0.0) AS humidity,
        coalesce(hour_of_day, 0) AS hour_of_day,

@@ -8,6 +8,6 @@ SELECT sensor_id, time,
        arg_max(value, write_seq) FILTER (WHERE field = 'humidity_prediction') AS humidity_prediction,
        arg_max(value, write_seq) FILTER (WHERE field = 'latitude') AS latitude,
        arg_max(value, write_seq) FILTER (WHERE field = 'longitude') AS longitude
-FROM sensor_points
+FROM points_utc
 WHERE measurement = 'sensor_data' AND sensor_id IS NOT NULL
 GROUP BY sensor_id, time

@@ -1,7 +1,7 @@
 -- Scored documents of every ingested record with the deterministic placeholder predictions.
 SELECT row_id, sensor_id,
        CASE WHEN ts IS NULL THEN NULL
-            ELSE strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%d %H:%M:%S')
                  || CASE WHEN epoch_ms(ts) % 1000 = 0 THEN ''
                          ELSE '.' || rtrim(lpad(CAST(epoch_ms(ts) % 1000 AS VARCHAR), 3, '0'), '0') END END AS timestamp,
        temperature, humidity, status_flag,

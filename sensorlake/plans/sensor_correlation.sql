@@ -5,9 +5,9 @@ WITH wide AS (
          arg_max(value, write_seq) FILTER (WHERE field = 'humidity') AS humidity,
          arg_max(value, write_seq) FILTER (WHERE field = 'anomaly_prediction') AS anomaly_prediction,
          arg_max(value, write_seq) FILTER (WHERE field = 'humidity_prediction') AS humidity_prediction
-  FROM sensor_points
+  FROM points_utc
   WHERE measurement = 'sensor_data' AND sensor_id IS NOT NULL
-    AND time >= TIMESTAMPTZ '2025-03-24 00:00:00+00' AND time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+    AND time >= TIMESTAMP '2025-03-24 00:00:00' AND time < TIMESTAMP '2025-03-31 00:00:00'
   GROUP BY sensor_id, time
 ), hourly AS (
   SELECT sensor_id, epoch_us(time) // 3600000000 AS hour,

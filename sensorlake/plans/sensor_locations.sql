@@ -6,9 +6,9 @@ WITH wide AS (
          arg_max(value, write_seq) FILTER (WHERE field = 'status_flag') AS status_flag,
          arg_max(value, write_seq) FILTER (WHERE field = 'latitude') AS latitude,
          arg_max(value, write_seq) FILTER (WHERE field = 'longitude') AS longitude
-  FROM sensor_points
+  FROM points_utc
   WHERE measurement = 'sensor_data' AND sensor_id IS NOT NULL
-    AND time >= TIMESTAMPTZ '2025-03-24 00:00:00+00' AND time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+    AND time >= TIMESTAMP '2025-03-24 00:00:00' AND time < TIMESTAMP '2025-03-31 00:00:00'
   GROUP BY sensor_id, time
 ), latest AS (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY time DESC) AS rn FROM wide

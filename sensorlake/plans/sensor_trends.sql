@@ -4,21 +4,21 @@ WITH wide AS (
          arg_max(value, write_seq) FILTER (WHERE field = 'temperature') AS temperature,
          arg_max(value, write_seq) FILTER (WHERE field = 'humidity') AS humidity,
          arg_max(value, write_seq) FILTER (WHERE field = 'anomaly_prediction') AS anomaly_score
-  FROM sensor_points
+  FROM points_utc
   WHERE measurement = 'sensor_data' AND sensor_id IS NOT NULL
-    AND time >= TIMESTAMPTZ '2025-03-30 00:00:00+00' AND time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+    AND time >= TIMESTAMP '2025-03-30 00:00:00' AND time < TIMESTAMP '2025-03-31 00:00:00'
   GROUP BY sensor_id, time
 ), means AS (
   SELECT sensor_id,
-         least(to_timestamp(0) + to_microseconds((epoch_us(time) // 900000000 + 1) * 900000000),
-               TIMESTAMPTZ '2025-03-31 00:00:00+00') AS bucket_end,
+         least(make_timestamp((epoch_us(time) // 900000000 + 1) * 900000000),
+               TIMESTAMP '2025-03-31 00:00:00') AS bucket_end,
          avg(temperature) AS temperature, avg(humidity) AS humidity, avg(anomaly_score) AS anomaly_score
   FROM wide GROUP BY ALL
 ), grid AS (
   SELECT s.sensor_id, g.bucket_end
   FROM (SELECT DISTINCT sensor_id FROM means) s,
-       (SELECT unnest(generate_series(TIMESTAMPTZ '2025-03-30 00:15:00+00',
-                                      TIMESTAMPTZ '2025-03-31 00:00:00+00', INTERVAL 15 MINUTE)) AS bucket_end) g
+       (SELECT unnest(generate_series(TIMESTAMP '2025-03-30 00:15:00',
+                                      TIMESTAMP '2025-03-31 00:00:00', INTERVAL 15 MINUTE)) AS bucket_end) g
 ), dense AS (
   SELECT grid.sensor_id, grid.bucket_end, m.temperature, m.humidity, m.anomaly_score
   FROM grid LEFT JOIN means m USING (sensor_id, bucket_end)

@@ -3,7 +3,7 @@ WITH h AS (
   SELECT sensor_id, time,
          arg_max(value, write_seq) FILTER (WHERE field = 'battery_pct') AS battery_pct,
          arg_max(value, write_seq) FILTER (WHERE field = 'rssi_dbm') AS rssi_dbm
-  FROM sensor_points WHERE measurement = 'device_health' AND sensor_id IS NOT NULL
+  FROM points_utc WHERE measurement = 'device_health' AND sensor_id IS NOT NULL
   GROUP BY sensor_id, time
 )
 SELECT 'sensor_data' AS measurement, sensor_id, time, temperature, humidity, status_flag, status_prediction,

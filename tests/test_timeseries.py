@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import format_location, parse_location
 from sensorlake.operators import analytics
