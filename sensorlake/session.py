@@ -49,13 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, S3, ...), set by the
-    deployment. When it is unset (a laptop or a test run) a fresh local folder
-    is created and registered as the checkpoint folder of the context.
+    deployment; a cluster session without it is an error, since executors
+    cannot share a machine-local folder. When it is unset in local mode (a
+    laptop or a test run) a fresh local folder is created and registered as
+    the checkpoint folder of the context.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
         root = tempfile.mkdtemp(prefix="sensorlake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

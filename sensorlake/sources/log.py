@@ -82,3 +82,16 @@ def replay_log(log: DataFrame, folder: str, slices: int = 10,
             cond = cond & (t < hi)
         log.where(cond).coalesce(1).write.mode("append").parquet(folder)
     return bounds[1:-1]
+
+
+def write_messages(messages: DataFrame, folder: str) -> str:
+    """Append keyed messages (``key``/``value`` binary columns) to a folder that a file
+    stream can read, the offline stand-in for publishing to the topic."""
+    messages.select("key", "value").write.mode("append").parquet(folder)
+    return folder
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
+    """Publish keyed messages to the topic. Needs the spark-sql-kafka connector."""
+    (messages.select("key", "value").write.format("kafka")
+     .options(**kafka_publish_options(bootstrap_servers, topic)).save())

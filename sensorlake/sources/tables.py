@@ -43,3 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def search_index_options(nodes: str, resource: str, id_field: str = "row_id",
+                         batch_entries: int = 1000) -> dict:
+    """Options for an Elasticsearch-style document sink (``format("es")``) that upserts
+    by ``id_field``: a repeated id replaces the stored document. Needs the
+    elasticsearch-spark connector on the classpath."""
+    return {"es.nodes": nodes, "es.resource": resource, "es.mapping.id": id_field,
+            "es.write.operation": "upsert", "es.batch.size.entries": str(int(batch_entries))}

@@ -76,3 +76,18 @@ def test_publish_round_trip(spark):
     right = sorted(map(tuple, again.select(*cols).collect()), key=str)
     assert left == right
     assert all(not r.bad for r in again.collect())
+
+
+def test_replaying_a_load_leaves_tables_unchanged(spark, sf0001):
+    from sensorlake.plans.common import messages
+    from sensorlake.plans.messages import ingest_log
+    from sensorlake.session import run_folder
+    base = run_folder(spark, "ingest-test")
+    log = messages(spark, sf0001)
+    first = ingest_log(log, f"{base}/readings", f"{base}/rejects")
+    before = sorted(map(tuple, spark.read.parquet(f"{base}/readings").collect()))
+    again = ingest_log(log, f"{base}/readings", f"{base}/rejects")
+    after = sorted(map(tuple, spark.read.parquet(f"{base}/readings").collect()))
+    assert first == again and before == after
+    rejects = spark.read.parquet(f"{base}/rejects")
+    assert rejects.count() == rejects.select("partition", "offset").distinct().count() > 0
