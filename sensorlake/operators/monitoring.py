@@ -231,3 +231,37 @@ def rollup_date(bucket_end_col: str = "bucket_end", seconds: int = HOUR):
 def location_text(wide: DataFrame) -> DataFrame:
     return wide.select("sensor_id", "time",
                        format_location("latitude", "longitude").alias("location"))
+
+
+def daily_gaps(wide: DataFrame, slice_seconds: int = 86400) -> DataFrame:
+    """Per sensor and UTC date of reading: readings, first and last reading time, and the
+    longest silence ending that day (seconds since the sensor's previous reading,
+    which may lie on an earlier day; null for the sensor's very first reading).
+
+    The previous reading comes from ``lag`` within (sensor, day) window partitions,
+    seeded for each day's first row by the latest reading of earlier days.
+    """
+    rows = with_slice(wide.select("sensor_id", "time"), "time", slice_seconds)
+    w = Window.partitionBy("sensor_id", "_slice").orderBy("time")
+    rows = rows.withColumn("_lag", F.lag("time").over(w))
+    rows = carry_max(rows, ["sensor_id"], F.col("time"), "_seed")
+    prev = F.coalesce(F.col("_lag"), F.col("_seed"))
+    gap = (F.unix_micros("time") - F.unix_micros(prev)) / 1e6
+    return (rows.groupBy("sensor_id", F.to_date("time").alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.min("time").alias("first_reading"),
+                 F.max("time").alias("last_reading"), F.max(gap).alias("max_gap_seconds")))
+
+
+def device_health_latest(health: DataFrame, as_of, battery_min: float = 20.0,
+                         rssi_min: float = -90.0) -> DataFrame:
+    """Each sensor's latest device-health report before ``as_of`` with battery and signal
+    judged against limits ('low' below the limit, else 'ok'; null when missing)."""
+    latest = health.where(F.col("time") < ts_lit(as_of)).groupBy("sensor_id").agg(
+        F.max("time").alias("last_report"),
+        F.max_by("battery_pct", "time").alias("battery_pct"),
+        F.max_by("rssi_dbm", "time").alias("rssi_dbm"))
+    b, r = F.col("battery_pct"), F.col("rssi_dbm")
+    return latest.select(
+        "sensor_id", "last_report", "battery_pct", "rssi_dbm",
+        F.when(b.isNull(), None).when(b < battery_min, "low").otherwise("ok").alias("battery_state"),
+        F.when(r.isNull(), None).when(r < rssi_min, "low").otherwise("ok").alias("signal_state"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import monitoring as mon
 from sensorlake.operators.points import pivot_points
@@ -87,3 +88,22 @@ def union_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """'lat, lon' text of every wide reading."""
     return mon.location_text(_wide(spark, data_dir))
+
+
+def wide_readings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materialise wide readings once, partitioned by UTC date (a rerun replaces the dates
+    it covers), so dashboards read pruned dates instead of re-pivoting the points."""
+    path = f"{run_folder(spark, 'wide')}/readings"
+    wide = _wide(spark, data_dir).withColumn("date", F.to_date("time"))
+    overwrite_partitions(wide, path, ["date"])
+    return spark.read.parquet(path)
+
+
+def sensor_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings, first/last reading and the longest silence."""
+    return mon.daily_gaps(_wide(spark, data_dir))
+
+
+def device_health_latest(spark: SparkSession, data_dir: str, as_of=REVIEW_AS_OF) -> DataFrame:
+    """Latest battery and signal report of each sensor, judged against limits."""
+    return mon.device_health_latest(pivot_points(points(spark, data_dir), "device_health"), as_of)

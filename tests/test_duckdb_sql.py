@@ -24,7 +24,8 @@ BATCH = {
     "monitoring": ["threshold_status", "geo_grid", "anomaly_severity", "actual_vs_predicted",
                    "anomaly_timeline", "reading_histogram", "anomaly_factors", "alert_history",
                    "anomaly_runs", "roc_curve", "hourly_rollup", "union_measurements",
-                   "format_location"],
+                   "format_location", "wide_readings_daily", "sensor_gaps_daily",
+                   "device_health_latest"],
 }
 STREAMS = ["upsert_scored_documents", "restart_scoring_stream", "latest_reading_upsert",
            "stream_temperature_alerts", "stream_points_ingest"]
