@@ -118,7 +118,7 @@ def anomaly_factors(wide: DataFrame, factors=None) -> DataFrame:
 
 
 def alert_history(wide: DataFrame, threshold: float = 0.8, gap_seconds: int = 1800,
-                  slice_seconds: int = 86400) -> DataFrame:
+                  slice_seconds: int = 900) -> DataFrame:
     """Alert episodes per sensor: anomalous readings, a new episode starting when one comes
     ``gap_seconds`` or more after the previous one.
 
@@ -148,7 +148,7 @@ def alert_history(wide: DataFrame, threshold: float = 0.8, gap_seconds: int = 18
 
 
 def anomaly_runs(wide: DataFrame, threshold: float = 0.8, min_length: int = 2,
-                 slice_seconds: int = 86400) -> DataFrame:
+                 slice_seconds: int = 900) -> DataFrame:
     """Maximal runs of consecutive anomalous readings per sensor (a null score breaks a
     run), at least ``min_length`` long.
 
@@ -233,7 +233,7 @@ def location_text(wide: DataFrame) -> DataFrame:
                        format_location("latitude", "longitude").alias("location"))
 
 
-def daily_gaps(wide: DataFrame, slice_seconds: int = 86400) -> DataFrame:
+def daily_gaps(wide: DataFrame, slice_seconds: int = 900) -> DataFrame:
     """Per sensor and UTC date of reading: readings, first and last reading time, and the
     longest silence ending that day (seconds since the sensor's previous reading,
     which may lie on an earlier day; null for the sensor's very first reading).

@@ -58,7 +58,7 @@ def active_sensors_daily(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("sensor_id", rsd).cast("double").alias("sensors")))
 
 
-def flag_late_readings(readings: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def flag_late_readings(readings: DataFrame, slice_seconds: int = 900) -> DataFrame:
     """Flag readings that arrive after a newer reading of the same sensor.
 
     prior_max is the greatest reading time among the sensor's rows that arrived

@@ -62,3 +62,21 @@ def carry_previous_slice(df: DataFrame, keys: list[str], columns: list[str], nam
     seeds = per_slice.select(*keys, slice_col,
                              F.lag(F.struct(*columns)).over(w).alias(name))
     return df.join(seeds, [*keys, slice_col], "left")
+
+
+SLICE_LADDER = [86400, 21600, 3600, 900, 300, 60, 10, 1]
+
+
+def auto_slice_seconds(df: DataFrame, keys: list[str], time_col: str,
+                       target_rows: int = 2_000_000) -> int:
+    """Widest slice (from ``SLICE_LADDER``) whose busiest (key, slice) is expected to
+    hold at most ``target_rows`` rows, judged from the busiest (key, hour) in one
+    aggregation pass (only the key and time columns are read)."""
+    hour = F.floor(F.unix_seconds(F.col(time_col)) / 3600)
+    busiest = (df.groupBy(*keys, hour.alias("_h")).count()
+               .agg(F.max("count")).first()[0]) or 0
+    for width in SLICE_LADDER:
+        per_slice = busiest * width / 3600.0
+        if per_slice <= target_rows:
+            return width
+    return SLICE_LADDER[-1]

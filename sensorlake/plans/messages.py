@@ -116,7 +116,8 @@ def placeholder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return placeholder_scores_frame(parsed_log(spark, data_dir))
 
 
-def compute_features(spark: SparkSession, data_dir: str, slice_seconds: int = 3600) -> DataFrame:
+def compute_features(spark: SparkSession, data_dir: str,
+                     slice_seconds: int | str | None = None) -> DataFrame:
     """Producer features recomputed per sensor from the log."""
     readings = good_readings(spark, data_dir).select(
         "row_id", "sensor_id", "ts", "temperature", "humidity", "partition", "offset")
@@ -124,7 +125,8 @@ def compute_features(spark: SparkSession, data_dir: str, slice_seconds: int = 36
         *FEATURE_COLUMNS)
 
 
-def global_features(spark: SparkSession, data_dir: str, slice_seconds: int = 3600) -> DataFrame:
+def global_features(spark: SparkSession, data_dir: str,
+                    slice_seconds: int | str | None = None) -> DataFrame:
     """Producer features over all sensors as one sequence."""
     readings = good_readings(spark, data_dir).select(
         "row_id", "sensor_id", "ts", "temperature", "humidity", "partition", "offset")

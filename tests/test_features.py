@@ -22,7 +22,7 @@ def _frame(spark, rows):
         [(f"r{s}", sensor, at(ms), t, h, 0, s) for s, sensor, ms, t, h in rows], SCHEMA)
 
 
-@pytest.mark.parametrize("slice_seconds", [3600, 60, 1])
+@pytest.mark.parametrize("slice_seconds", [3600, 60, 1, "auto", None])
 def test_golden_features(spark, slice_seconds):
     df = _frame(spark, GOLDEN)
     per = {r.row_id: r for r in producer_features(df, ["sensor_id"],
@@ -69,7 +69,7 @@ def test_features_match_brute_force(spark, by_sensor):
         rows.append((s, sensor, ms, round(rng.uniform(-40, 125), 2), round(rng.uniform(0, 100), 2)))
     df = _frame(spark, rows)
     expect = _brute(rows, by_sensor)
-    for width in (3600, 120, 7):
+    for width in (3600, 120, 7, "auto"):
         got = producer_features(df, ["sensor_id"] if by_sensor else [], slice_seconds=width)
         got = {r.row_id: (r.temp_change_rate, r.humidity_change_rate, r.avg_temp_last_5min)
                for r in got.collect()}
