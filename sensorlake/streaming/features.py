@@ -12,10 +12,12 @@ one millisecond in one batch) the result equals ``operators.features``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,7 +105,12 @@ def update_features(key, batches: Iterator[pd.DataFrame], state: GroupState,
 
 
 def stream_features(readings: DataFrame) -> DataFrame:
-    """Incremental per-sensor features of a (streaming) frame of good readings."""
+    """Incremental per-sensor features of a (streaming) frame of good readings.
+
+    The state function is shipped to Python workers by value, so they need no
+    installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (readings.select(*INPUT_COLUMNS)
             .groupBy("sensor_id")
             .applyInPandasWithState(update_features, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
