@@ -37,13 +37,24 @@ def lookback(as_of=None, hours: float = 0, days: float = 0) -> tuple[dt.datetime
     return stop - dt.timedelta(hours=hours, days=days), stop
 
 
-def time_range(df: DataFrame, start=None, stop=None, time_col: str = "time") -> DataFrame:
-    """Keep ``start <= time < stop``; either bound may be None."""
+def time_range(df: DataFrame, start=None, stop=None, time_col: str = "time",
+               date_col: str = "date") -> DataFrame:
+    """Keep ``start <= time < stop``; either bound may be None.
+
+    When the table also has a ``date`` column (the UTC date of the time, as in a
+    store partitioned by date), the matching date bounds are added so whole
+    date partitions are pruned before any file is opened.
+    """
     cond = F.lit(True)
+    has_date = date_col in df.columns
     if start is not None:
         cond = cond & (F.col(time_col) >= ts_lit(start))
+        if has_date:
+            cond = cond & (F.col(date_col) >= F.lit(to_instant(start).date()))
     if stop is not None:
         cond = cond & (F.col(time_col) < ts_lit(stop))
+        if has_date:
+            cond = cond & (F.col(date_col) <= F.lit(to_instant(stop).date()))
     return df.where(cond)
 
 

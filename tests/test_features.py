@@ -76,3 +76,45 @@ def test_features_match_brute_force(spark, by_sensor):
         assert got.keys() == expect.keys()
         for k, v in expect.items():
             assert got[k] == pytest.approx(v, abs=1e-9), (width, k, got[k], v)
+
+
+def test_microsecond_features_match_brute_force(spark):
+    """Stored points carry microsecond times: the frame is [t - 300 s, t] to the
+    microsecond, ordered by time alone."""
+    rng = random.Random(11)
+    base = at(0)
+    rows, seen = [], set()
+    for i in range(300):
+        sensor = "hot" if rng.random() < 0.5 else f"s{rng.randint(0, 3)}"
+        us = rng.choice([rng.randint(0, 3 * 3600 * 10**6), rng.randint(0, 40) * 150 * 10**6,
+                         300 * 10**6 * rng.randint(0, 20) + rng.choice([-1, 0, 1])])
+        if (sensor, us) in seen:
+            continue
+        seen.add((sensor, us))
+        rows.append((f"p{i}", sensor, us, round(rng.uniform(0, 100), 2), round(rng.uniform(0, 100), 2)))
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(r, s, base + dt.timedelta(microseconds=us), t, h) for r, s, us, t, h in rows],
+        "row_id string, sensor_id string, time timestamp, temperature double, humidity double")
+    expect = {}
+    by_sensor = {}
+    for r in rows:
+        by_sensor.setdefault(r[1], []).append(r)
+    for seq in by_sensor.values():
+        seq.sort(key=lambda r: r[2])
+        for i, (rid, _, us, t, h) in enumerate(seq):
+            prev = seq[i - 1] if i else None
+            frame = [x[3] for x in seq if us - 300 * 10**6 <= x[2] <= us]
+            mean = (Decimal(sum(round(x * 100) for x in frame)) / len(frame)).quantize(
+                Decimal("1"), rounding=ROUND_HALF_UP)
+            expect[rid] = (0.0 if prev is None else (round(t * 100) - round(prev[3] * 100)) / 100,
+                           0.0 if prev is None else (round(h * 100) - round(prev[4] * 100)) / 100,
+                           float(mean) / 100)
+    for width in (900, 60, "auto"):
+        got = producer_features(df, ["sensor_id"], time_col="time", tie_breakers=(),
+                                time_unit="us", slice_seconds=width)
+        got = {r.row_id: (r.temp_change_rate, r.humidity_change_rate, r.avg_temp_last_5min)
+               for r in got.collect()}
+        assert got.keys() == expect.keys()
+        for k, v in expect.items():
+            assert got[k] == pytest.approx(v, abs=1e-9), (width, k, got[k], v)

@@ -87,3 +87,16 @@ def test_range_filter_reaches_the_scan(spark, sf0001):
     plan = sensor_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(time" in plan
     assert "SortAggregate" not in plan
+
+
+def test_date_partitions_are_pruned(spark, sf0001):
+    from sensorlake.operators.points import time_range
+    from sensorlake.plans.messages import write_points
+    stored = write_points(spark, sf0001)
+    folder = stored.inputFiles()[0].split("/measurement=")[0]
+    table = spark.read.parquet(folder)
+    df = time_range(table, "2025-03-10 00:00:00", "2025-03-11 00:00:00")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date#" in plan.split("PartitionFilters")[1][:400]
+    rows = df.collect()
+    assert rows and all(r.time.day == 10 for r in rows)
