@@ -60,9 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
-        root = tempfile.mkdtemp(prefix="sensorlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
