@@ -96,11 +96,19 @@ def pivot_points(points: DataFrame, measurement: str = READINGS_MEASUREMENT,
 def wide_readings(points: DataFrame, start=None, stop=None, sensor_ids=None,
                   measurement: str = READINGS_MEASUREMENT) -> DataFrame:
     """Wide readings in [start, stop), optionally for some sensors. Filters are applied to
-    the long points first so they reach the Parquet scan."""
+    the long points first so they reach the Parquet scan.
+
+    ``points`` may also be a table that is already wide (one row per sensor and
+    time with the field columns, such as the date-partitioned output of
+    ``wide_readings_daily``): then no pivot runs, and date partitions outside
+    the range are pruned.
+    """
     df = time_range(points, start, stop)
     if sensor_ids is not None:
         ids = [sensor_ids] if isinstance(sensor_ids, str) else list(sensor_ids)
         df = df.where(F.col("sensor_id").isin(ids))
+    if "field" not in points.columns:
+        return df.select("sensor_id", "time", *MEASUREMENT_FIELDS[measurement])
     return pivot_points(df, measurement)
 
 

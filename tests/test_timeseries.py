@@ -100,3 +100,20 @@ def test_date_partitions_are_pruned(spark, sf0001):
     assert "PartitionFilters" in plan and "date#" in plan.split("PartitionFilters")[1][:400]
     rows = df.collect()
     assert rows and all(r.time.day == 10 for r in rows)
+
+
+def test_reports_read_a_materialised_wide_table(spark, sf0001):
+    from sensorlake.plans.common import points as read_points
+    from sensorlake.plans.monitoring import wide_readings_daily
+    wide = wide_readings_daily(spark, sf0001)
+    pts = read_points(spark, sf0001)
+    as_of = "2025-03-31 00:00:00"
+    for report in (lambda p: analytics.sensor_stats(p, as_of, 72),
+                   lambda p: analytics.sensor_correlation(p, None, as_of, 7),
+                   lambda p: analytics.anomalies(p, as_of, 72, 0.8, 100)):
+        def norm(rows):
+            return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                          for r in rows)
+        assert norm(report(wide).collect()) == norm(report(pts).collect())
+    plan = analytics.sensor_stats(wide, as_of, 24)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:300]
