@@ -30,21 +30,18 @@ def decode_envelope(log: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value_text"))
 
 
-def dedupe_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
+def dedupe_records(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): drop whole copies from a replayed export.
 
     Rows equal in (topic, partition, offset) are whole copies, so a hash
-    ``distinct`` removes them without sorting. Producer retries (same value,
-    new offset) are distinct records and stay. The log is hash-partitioned on
-    the record key into ``partitions`` tasks (default: the session's shuffle
-    width); the dedupe reuses that partitioning, and the CPU-heavy JSON parse
-    that follows keeps the full width instead of the few partitions adaptive
-    execution would coalesce a byte-small shuffle into.
+    ``distinct`` removes them without sorting; its map-side partial aggregation
+    collapses the copies inside each task before the shuffle, so even a record
+    repeated a vast number of times sends one row per task. Producer retries
+    (same value, new offset) are distinct records and stay.
     """
     if log.isStreaming:
         return log.dropDuplicates(RECORD_KEY)
-    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return log.repartition(n, *RECORD_KEY).distinct()
+    return log.distinct()
 
 
 def count_copies(log: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def replay_log(log: DataFrame, folder: str, slices: int = 10,
     first, so the stream sees them in arrival order.
     """
     if drop_copies:
-        log = log.dropDuplicates(["topic", "partition", "offset"])
+        log = log.distinct()  # copies are whole rows: hash dedupe, collapsed map-side
     t = F.unix_micros("timestamp").cast("double")
     probs = [i / slices for i in range(1, slices)]
     cuts = log.select(t.alias("t")).approxQuantile("t", probs, 0.001) if slices > 1 else []
