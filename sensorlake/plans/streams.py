@@ -24,7 +24,7 @@ from sensorlake.plans.training import _summary_frame, fit_all, train_models_to
 from sensorlake.schemas import DOCUMENT_COLUMNS
 from sensorlake.session import run_folder
 from sensorlake.sources.log import replay_log
-from sensorlake.sources.tables import overwrite_partitions
+from sensorlake.sources.tables import compact_versions, overwrite_partitions
 from sensorlake.streaming import runner, scoring, upserts, windows
 
 SLICES = 10
@@ -76,10 +76,10 @@ def restart_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_documents(spark, table).select(*DOCUMENT_COLUMNS)
 
 
-def upsert_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a first batch of placeholder-scored documents, merge an overlapping second
-    batch by row_id (twice, to show the merge is idempotent); return the table."""
-    table = f"{run_folder(spark, 'documents')}/documents"
+def merge_document_batches(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Write a first batch of placeholder-scored documents (offsets below 60 % of their
+    partition's largest), then merge an overlapping second batch (from 40 %) by
+    row_id, twice, to show the merge is idempotent."""
     parsed = ingest.parse_records(ingest.dedupe_records(messages(spark, data_dir)))
     top = parsed.groupBy("partition").agg(F.max("offset").alias("_top"))
     keyed = scoring.placeholder_predictions(parsed.join(top, "partition"))
@@ -88,10 +88,27 @@ def upsert_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring.write_documents(scoring.to_documents(first), table, 1)
     scoring.write_documents(scoring.to_documents(second), table, 2)
     scoring.write_documents(scoring.to_documents(second), table, 2)
+
+
+def upsert_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge two overlapping batches of scored documents by row_id; return the table."""
+    table = f"{run_folder(spark, 'documents')}/documents"
+    merge_document_batches(spark, data_dir, table)
     return scoring.read_documents(spark, table).select(
         *DOCUMENT_COLUMNS, F.col("batch_id").cast("int"))
 
 
+def compact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge two overlapping batches into the document table, then compact it into one
+    row per row_id (the version of the last batch), so readers skip version
+    resolution; return the compacted table."""
+    base = run_folder(spark, "documents")
+    merge_document_batches(spark, data_dir, f"{base}/documents")
+    compact_versions(spark, f"{base}/documents", ["row_id"], "batch_id", f"{base}/compacted")
+    return spark.read.parquet(f"{base}/compacted").select(
+        *DOCUMENT_COLUMNS, F.col("batch_id").cast("int"))
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score readings with each saved model separately, then join the three prediction
     sets back onto the readings by row_id (inner joins, each row exactly once)."""

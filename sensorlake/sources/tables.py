@@ -52,3 +52,12 @@ def search_index_options(nodes: str, resource: str, id_field: str = "row_id",
     elasticsearch-spark connector on the classpath."""
     return {"es.nodes": nodes, "es.resource": resource, "es.mapping.id": id_field,
             "es.write.operation": "upsert", "es.batch.size.entries": str(int(batch_entries))}
+
+
+def compact_versions(spark: SparkSession, table: str, key: list[str], version_col: str,
+                     out: str) -> str:
+    """Rewrite a versioned keyed table as one row per key (its latest version) into
+    ``out``, so readers no longer resolve versions; the compacted rows keep the
+    version that wrote them."""
+    latest_version(spark, table, key, version_col).write.mode("overwrite").parquet(out)
+    return out

@@ -27,7 +27,7 @@ BATCH = {
                    "format_location", "wide_readings_daily", "sensor_gaps_daily",
                    "device_health_latest"],
 }
-STREAMS = ["upsert_scored_documents", "restart_scoring_stream", "latest_reading_upsert",
+STREAMS = ["upsert_scored_documents", "compact_documents", "restart_scoring_stream", "latest_reading_upsert",
            "stream_temperature_alerts", "stream_points_ingest"]
 
 CASES = [(m, n) for m, names in BATCH.items() for n in names]

@@ -118,3 +118,18 @@ def test_microsecond_features_match_brute_force(spark):
         assert got.keys() == expect.keys()
         for k, v in expect.items():
             assert got[k] == pytest.approx(v, abs=1e-9), (width, k, got[k], v)
+
+
+def test_feature_plan_shape(spark, sf0001):
+    """Ordered work runs in (sensor, slice) window partitions with hash aggregates only."""
+    from sensorlake.plans.messages import compute_features, global_features
+    for job, keys in ((compute_features, "sensor_id"), (global_features, None)):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (job.__name__, bad)
+        windows = [line for line in plan.splitlines() if line.strip().startswith(("Window ", "+- Window ", ":- Window "))
+                   or " Window [" in line]
+        big = [w for w in windows if "_slice" in w and "_last_t" in w or "_sum" in w]
+        assert big and all("_slice" in w for w in big), windows
+        if keys:
+            assert all(keys in w for w in big)
