@@ -62,19 +62,29 @@ def flag_late_readings(readings: DataFrame, slice_seconds: int = 900) -> DataFra
     """Flag readings that arrive after a newer reading of the same sensor.
 
     prior_max is the greatest reading time among the sensor's rows that arrived
-    earlier (arrival order: broker time, partition, offset). To keep a busy
-    sensor from landing in one task, rows are cut into arrival-time slices:
-    a running max inside each (sensor, slice), seeded with the max over all
-    earlier slices of that sensor (a small per-slice table).
+    earlier (arrival order: broker time, partition, offset). Raw rows are
+    windowed only per (sensor, arrival tick), to order rows that arrived in the
+    same microsecond; the running max across ticks runs on a per-(sensor, tick)
+    table in (sensor, slice) window partitions, seeded with the max of earlier
+    slices. A busy sensor or a burst of arrivals never lands in one task.
     """
-    from sensorlake.operators.sequences import carry_max, with_slice
-    df = with_slice(readings, "broker_ts", slice_seconds)
-    keys = ["sensor_id", "_slice"]
-    w = (Window.partitionBy(*keys).orderBy("broker_ts", "partition", "offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn("_within", F.max("ts").over(w))
-    df = carry_max(df, ["sensor_id"], F.col("ts"), "_seed")
-    prior = F.greatest("_within", "_seed")
+    from sensorlake.operators.sequences import carry_max
+    df = readings.withColumn("_at", F.unix_micros("broker_ts"))
+    tick = ["sensor_id", "_at"]
+    in_tick = (Window.partitionBy(*tick).orderBy("partition", "offset")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumn("_within_tick", F.max("ts").over(in_tick))
+    width = int(slice_seconds) * 1_000_000
+    per_tick = (df.groupBy(*tick).agg(F.max("ts").alias("_tick_max"))
+                .withColumn("_slice", ((F.col("_at") - F.pmod("_at", F.lit(width))) / width)
+                            .cast("long")))
+    before = (Window.partitionBy("sensor_id", "_slice").orderBy("_at")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    per_tick = per_tick.withColumn("_before", F.max("_tick_max").over(before))
+    per_tick = carry_max(per_tick, ["sensor_id"], F.col("_tick_max"), "_seed")
+    per_tick = per_tick.select(*tick, F.greatest("_before", "_seed").alias("_earlier_ticks"))
+    df = df.join(per_tick, tick, "left")
+    prior = F.greatest("_within_tick", "_earlier_ticks")
     late = F.coalesce(F.col("ts") < prior, F.lit(False))
     return df.select(
         "row_id", "sensor_id", "ts", F.col("broker_ts").alias("arrival"), late.alias("late"),

@@ -53,3 +53,20 @@ def test_active_sensors_within_five_percent(spark, sf001):
     for r in exact:
         assert got[r.d].readings == r.n
         assert abs(got[r.d].sensors - r.s) <= 0.05 * r.s
+
+
+def test_lateness_orders_same_tick_arrivals_by_offset(spark):
+    """Made-up readings: two arrive in the same microsecond; offset order decides."""
+    import datetime as dt
+
+    from sensorlake.operators.quality import flag_late_readings
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("a1", "a", t0 + dt.timedelta(seconds=10), t0, 0, 1),
+            ("a2", "a", t0 + dt.timedelta(seconds=5), t0, 0, 2),
+            ("a3", "a", t0 + dt.timedelta(seconds=7), t0 + dt.timedelta(hours=2), 1, 0),
+            ("b1", "b", t0, t0 + dt.timedelta(hours=3), 0, 3)]
+    df = spark.createDataFrame(rows, "row_id string, sensor_id string, ts timestamp, "
+                               "broker_ts timestamp, partition int, offset long")
+    got = {r.row_id: (r.late, r.lateness_ms)
+           for r in flag_late_readings(df, slice_seconds=60).collect()}
+    assert got == {"a1": (False, 0), "a2": (True, 5000), "a3": (True, 3000), "b1": (False, 0)}
