@@ -55,6 +55,17 @@ def test_streams_match_duckdb_sql(spark, sf0001, name):
 
 def test_every_statement_has_a_job():
     from sensorlake.plans import duckdb_sql_names
-    helpers = {"parsed_messages", "placeholder_documents"}
+    helpers = {"parsed_messages", "placeholder_documents", "backfill_features"}
     known = {n for _, n in CASES} | set(STREAMS) | helpers
     assert set(duckdb_sql_names()) <= known
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_backfill_features_match_duckdb(spark, request, folder):
+    """The backfill's predictions are model output, but its features are fixed."""
+    from sensorlake.plans.streams import score_points_batch
+    path = request.getfixturevalue(folder)
+    got = score_points_batch(spark, path).select(
+        "sensor_id", "time", "hour_of_day", "day_of_week", "temp_change_rate",
+        "humidity_change_rate", "avg_temp_last_5min")
+    assert_same(got, duckdb_sql("backfill_features"), path)
