@@ -13,6 +13,7 @@ Layout:
   ml/         MLlib pipelines for status, anomaly and humidity models
   streaming/  Structured Streaming jobs (scoring, upserts, alerts, windows)
   plans/      ready-to-run jobs over a data folder, one per report or job
+  __main__    command-line runner: python -m sensorlake <job> <data_dir>
 """
 
 __version__ = "0.1.0"
