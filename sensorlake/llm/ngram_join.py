@@ -54,13 +54,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sets = stored(rows.mapInArrow(
         prefixes(words, percent, frequency),
         f"id {kind}, node long, size int, prefix array<long>, bins array<short>"), "shingles")
-    nodes = sets.where("size > 0").select("node", "size", "prefix", "bins").dropDuplicates(["node"])
-    entries = shared_prefixes(nodes)
+    entries = shared_prefixes(sets.where("size > 0").select("node", "size", "prefix")
+                              .dropDuplicates(["node"]), percent)
 
-    near_hub = stored(alike(hub_pairs(entries, percent), nodes, percent), "pairs")
+    near_hub = stored(alike(hub_pairs(entries, percent), sets, percent), "pairs")
     links = stored(verified(near_hub, rows, sets, words, percent), "links")
     labels = connected_components(links)
-    rest = stored(alike(cross_pairs(entries, labels, percent), nodes, percent)
+    rest = stored(alike(cross_pairs(entries, labels, percent), sets, percent)
                   .join(near_hub, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = verified(rest, rows, sets, words, percent)
@@ -132,19 +132,18 @@ def prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
     return run
 
 
-def shared_prefixes(nodes: DataFrame) -> DataFrame:
+def shared_prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     """Prefix n-grams that at least two nodes have: gram, node, size, place in the order.
 
     ``weight`` is the share of the node's prefix that other nodes have too.
     """
-    grams = nodes.select("node", "size", F.size("prefix").alias("length"),
-                         F.posexplode("prefix").alias("place", "gram"))
-    shared = (grams.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("gram"))
+    grams = nodes.select("node", "size", F.posexplode("prefix").alias("place", "gram"))
+    shared = grams.groupBy("gram").count().where("count > 1").select("gram")
     found = stored(grams.join(shared, "gram"), "prefixes")
-    weight = found.groupBy("node").agg(
-        (F.count(F.lit(1)) * 1000 / F.first("length")).cast("int").alias("weight"))
-    return stored(found.drop("length").join(weight, "node"), "prefixes")
+    length = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    weight = found.groupBy("node", "size").count().select(
+        "node", (F.col("count") * 1000 / length).cast("int").alias("weight"))
+    return stored(found.join(weight, "node"), "prefixes")
 
 
 def enough(shared: Column, size: Column, other: Column, percent: int) -> Column:
@@ -152,22 +151,13 @@ def enough(shared: Column, size: Column, other: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (size + other) * percent
 
 
-def first_meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) once each, if their sizes and the place of their first shared n-gram allow a link.
+def may_link(percent: int) -> Column:
+    """Whether sets of ``m`` and ``n`` n-grams may link if places ``i`` and ``j`` are their first in common.
 
-    ``rows`` has a pair and the places ``i`` and ``j`` of a shared n-gram in it, for
-    each shared prefix n-gram.
+    Any pair that links passes at its first common n-gram, whatever it does at later ones.
     """
-    swap = F.col("a") > F.col("b")
-    ordered = rows.where(enough(F.least("m", "n"), F.col("m"), F.col("n"), percent)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-        F.when(swap, F.struct(F.col("j").alias("i"), F.col("i").alias("j"), F.col("n").alias("m"),
-                              F.col("m").alias("n")))
-        .otherwise(F.struct("i", "j", "m", "n")).alias("at"))
-    return (ordered.groupBy("a", "b").agg(F.min("at").alias("at"))
-            .where(enough(F.least(F.expr("at.m - at.i"), F.expr("at.n - at.j")),
-                          F.col("at.m"), F.col("at.n"), percent))
-            .select("a", "b"))
+    return enough(F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j")),
+                  F.col("m"), F.col("n"), percent)
 
 
 def hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +165,8 @@ def hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
     pairs = entries.join(hubs, "gram").where("node <> hub.node").select(
         F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("size").alias("m"),
         F.col("hub.size").alias("n"), F.col("place").alias("i"), F.col("hub.place").alias("j"))
-    return first_meetings(pairs, percent)
+    return pairs.where(may_link(percent)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def cross_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -189,13 +180,16 @@ def cross_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFram
                                  (("node", "a"), ("size", "m"), ("place", "i"), ("label", "k"))])
     right = rows.select("gram", *[F.col(c).alias(d) for c, d in
                                   (("node", "b"), ("size", "n"), ("place", "j"), ("label", "l"))])
-    fits = enough(F.least("m", "n"), F.col("m"), F.col("n"), percent)
-    return first_meetings(left.join(right, "gram").where((F.col("a") < F.col("b"))
-                                                         & (F.col("k") != F.col("l")) & fits), percent)
+    return left.join(right, "gram").where((F.col("a") < F.col("b")) & (F.col("k") != F.col("l"))
+                                          & may_link(percent)).select("a", "b").distinct()
 
 
-def alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose n-gram counts by hash range allow a link."""
+    pairs = stored(pairs, "pairs")
+    asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    nodes = stored(sets.select("node", "size", "bins").join(asked, "node", "left_semi")
+                   .dropDuplicates(["node"]), "bins")
     a = nodes.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("bins").alias("x"))
     b = nodes.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("bins").alias("y"))
     most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v.cast("int"))
