@@ -6,7 +6,7 @@ without comparing all pairs:
 
 1. Texts with the same n-gram set become one node.
 2. N-grams are ranked rare first. Linked sets must share an n-gram within a short
-   prefix of this order, so only prefixes are joined. Set sizes, the place of the
+   prefix of this order, so only prefixes are joined. Set sizes, the places of the
    first shared n-gram and n-gram counts by hash range rule out most pairs.
 3. Under each shared n-gram, every node is first compared with one hub, the node
    whose prefix is shared most. Copies with a few edits nearly all link to it.
@@ -192,7 +192,8 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                    .dropDuplicates(["node"]), "bins")
     a = nodes.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("bins").alias("x"))
     b = nodes.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("bins").alias("y"))
-    most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda s, v: s + v.cast("int"))
+    most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0),
+                       lambda total, value: total + value.cast("int"))
     full = F.array_max("x") == 32767  # a count that no longer tells
     return (pairs.join(a, "a").join(b, "b")
             .where(full | enough(most, F.col("m"), F.col("n"), percent)).select("a", "b"))

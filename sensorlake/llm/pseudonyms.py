@@ -29,9 +29,14 @@ PERSONAL = re.compile(
     r"|(?<![a-z])(?P<label>(?:api[_-]?key|secret|token|passw(?:or)?d|pwd)\w*[\"']?\s*[=:]\s*[\"']?)"
     r"(?P<secret>[a-z0-9_/+-]{12,})"
     r"|(?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])"
-    r"|(?<![\w/.-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([/.])[0-9]{2}\6[0-9]{4})(?![\w/-]|\.[0-9])"
-    r"|(?<!\w)(?P<iban>[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})(?!\w)"
-    r"|(?<![\w+])(?P<number>\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18})(?!\w)", re.I)
+    r"|(?<![\w/.-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?P<dot>[/.])[0-9]{2}(?P=dot)[0-9]{4})"
+    r"(?![\w/-]|\.[0-9])"
+    r"|(?<!\w)(?P<iban>[a-z]{2}[0-9]{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?)(?!\w)"
+    r"|(?<![\w+.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)){2}[0-9]{1,7})(?!\w|-[0-9])"
+    r"|(?<![\w+.-])(?P<security>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])"
+    r"|(?<![\w+.-])(?P<phone>\+[0-9]{1,3}(?: ?\([0-9]{2,5}\))?(?:[ .-]?[0-9]{2,5}){2,4}"
+    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"
+    r"|[0-9]{3}(?P<dash>[ .-])[0-9]{3}(?P=dash)[0-9]{4})(?!\w|-[0-9])", re.I)
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text",
@@ -172,17 +177,23 @@ class Pseudonyms:
         check = 98 - int("".join(str(int(c, 36)) for c in body + plain[:2]) + "00") % 97
         return refilled(text, f"{plain[:2]}{check:02d}{body}")
 
-    def number(self, text: str) -> str | None:
+    def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
-        if len(digits) >= 13 and luhn(digits) == 0:
-            body = self.characters(digits[:-1], "card")
-            return refilled(text, body + str(-luhn(body + "0") % 10))
-        if re.fullmatch(r"\d{3}-\d{2}-\d{4}", text):
-            return refilled(text, self.characters(digits, "security"))
-        if 9 <= len(digits) <= 15 and (text[0] in "+(" or re.fullmatch(r"\d{2,4}([ .-])\d{3}\1\d{4}", text)):
-            kept = re.match(r"\+\d*", text)[0][1:3] if text[0] == "+" else ""
-            return refilled(text, kept + self.characters(digits[len(kept):], "phone"))
-        return None
+        if luhn(digits):
+            return None
+        body = self.characters(digits[:-1], "card")
+        return refilled(text, body + str(-luhn(body + "0") % 10))
+
+    def security(self, text: str) -> str:
+        return self.characters(text, "security")
+
+    def phone(self, text: str) -> str | None:
+        digits = re.sub(r"\D", "", text)
+        if not 9 <= len(digits) <= 15:
+            return None
+        country = re.match(r"\+?(\d*)", text)[1][:3] if text[0] == "+" else ""
+        kept = country if len(country) < 3 else country[:1]
+        return refilled(text, kept + self.characters(digits[len(kept):], "phone"))
 
 
 def luhn(digits: str) -> int:

@@ -28,6 +28,7 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 STEMS = (3, 4, 5)
 LEAST_DOCUMENTS = 3
+NO_CALIBRATION = -5.0  # base of the curve when labels are too few to calibrate it
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€]+[^\W\d_]|[0-9@$|+€][^\W\d_]|([^\W\d_])\1\1"
                        r"|(?<![^\W\d_])[^\W\d_](?:[.\-_*/][^\W\d_]){2,}(?![^\W\d_])")
@@ -211,7 +212,7 @@ def calibrated(labelled: DataFrame, weights: dict[str, float],
             .mapInArrow(evidence(weights, model), "id long, evidence double")
             .groupBy("id", F.round("evidence", 1).alias("x")).count().collect())
     if len({row.id for row in rows}) < 2:
-        return 0.0, -math.inf if not weights else 0.0
+        return (1.0, NO_CALIBRATION) if weights else (0.0, -math.inf)
     y, x, n = (np.array(v, float) for v in zip(*rows))
     design, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(50):  # Newton steps, held back a little where the classes split cleanly
