@@ -6,13 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999 UTC as epoch milliseconds.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_ms_to_ts(ms) -> Column:
-    """Epoch milliseconds to a timestamp, without a lossy float division."""
-    return F.timestamp_millis(_c(ms))
+    """Epoch milliseconds to a timestamp, without a lossy float division.
+
+    Null outside the years 1 to 9999, as when a sender uses another unit.
+    """
+    value = _c(ms)
+    return F.when(value.between(FIRST_MS, LAST_MS), F.timestamp_millis(value))
 
 
 def bucket_start(ts, seconds: int) -> Column:

@@ -30,6 +30,8 @@ HUMIDITY_FEATURES = ["temperature", "hour_of_day", "day_of_week", "humidity_chan
 
 @dataclass
 class ModelSpec:
+    """One model. ``params`` adds to or overrides the settings in ``estimator``."""
+
     name: str
     label: str
     features: list[str]
@@ -39,23 +41,23 @@ class ModelSpec:
 
     def estimator(self):
         if self.name == "status":
-            return RandomForestClassifier(
+            return RandomForestClassifier(**{**dict(
                 labelCol=self.label, featuresCol="features", predictionCol=self.prediction,
                 probabilityCol=f"_{self.name}_probability",
                 rawPredictionCol=f"_{self.name}_raw", numTrees=10, maxDepth=5, maxBins=32,
-                impurity="gini", bootstrap=True, featureSubsetStrategy="auto", seed=SEED,
-                **self.params)
+                impurity="gini", bootstrap=True, featureSubsetStrategy="auto", seed=SEED),
+                **self.params})
         if self.name == "anomaly":
-            return LogisticRegression(
+            return LogisticRegression(**{**dict(
                 labelCol=self.label, featuresCol="features", predictionCol=self.prediction,
                 probabilityCol=f"_{self.name}_probability",
                 rawPredictionCol=f"_{self.name}_raw", maxIter=100, regParam=0.0, tol=1e-6,
-                standardization=True, fitIntercept=True, threshold=0.5, **self.params)
+                standardization=True, fitIntercept=True, threshold=0.5),
+                **self.params})
         from pyspark.ml.regression import GBTRegressor
-        return GBTRegressor(labelCol=self.label, featuresCol="features",
-                            predictionCol=self.prediction, maxIter=20, maxDepth=5,
-                            stepSize=0.1, lossType="squared", maxBins=32, seed=SEED,
-                            **self.params)
+        return GBTRegressor(**{**dict(
+            labelCol=self.label, featuresCol="features", predictionCol=self.prediction, maxIter=20,
+            maxDepth=5, stepSize=0.1, lossType="squared", maxBins=32, seed=SEED), **self.params})
 
     def pipeline(self) -> Pipeline:
         assembler = VectorAssembler(inputCols=self.features, outputCol="features",

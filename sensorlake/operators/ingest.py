@@ -19,6 +19,7 @@ from sensorlake.schemas import INT_FIELDS, MEASURES, READING_COLUMNS, READING_FI
 RECORD_KEY = ["topic", "partition", "offset"]
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_END = "end of record"
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
@@ -75,14 +76,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     # them through one-element generators keeps the optimizer from copying the
     # parse into every later filter on a parsed field (filters are not pushed
     # below a generator).
-    df = df.select("*", F.explode(F.array(F.try_parse_json("raw"))).alias("_parsed"))
-    is_object = F.col("_parsed").isNotNull() & F.col("raw").rlike(r"^\s*\{")
+    #
+    # The parser stops after the first value, so the text is parsed as the first
+    # item of an array whose last item shows that nothing else came before it.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last wins
+    framed = F.concat(F.lit("["), "raw", F.lit(f',"{_END}"]'))
+    df = df.select("*", F.explode(F.array(F.try_parse_json(framed))).alias("_parsed"))
+    is_object = (F.coalesce(F.try_variant_get("_parsed", "$[1]", "string") == _END, F.lit(False))
+                 & F.col("raw").rlike(r"^\s*\{"))
     doc = F.when(is_object, F.col("_parsed"))
     names = [name for name, _ in READING_FIELDS]
     # Small staged projections (extract, then kind, then typed value) keep each
     # step within whole-stage code generation.
     df = df.select("topic", "partition", "offset", "broker_ts", "raw", is_object.alias("_obj"),
-                   *[F.variant_get(doc, f"$.{n}", "variant").alias(f"_i_{n}") for n in names])
+                   *[F.variant_get(doc, f"$[0].{n}", "variant").alias(f"_i_{n}") for n in names])
     df = df.select("*", *[F.schema_of_variant(f"_i_{n}").alias(f"_k_{n}") for n in names])
 
     values, wrong = {}, {}
@@ -90,6 +97,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     for name, kind in READING_FIELDS:
         item, item_kind = F.col(f"_i_{name}"), F.col(f"_k_{name}")
         ok = _kind_ok(item_kind, kind)
+        if kind == "number":  # a literal such as 1e400 has no finite value
+            ok = ok & (F.abs(F.try_variant_get(item, "$", "double")) < float("inf"))
         values[name] = F.when(ok, F.try_variant_get(item, "$", _SPARK_TYPE[kind]))
         wrong[name] = F.when(item.isNotNull() & (item_kind != "VOID") & ~ok,
                              F.array(F.lit(name))).otherwise(empty)
@@ -123,11 +132,6 @@ def parse_records(records: DataFrame) -> DataFrame:
                       .otherwise(F.array().cast("array<string>")).alias("wrong_fields"))
 
 
-def ingest_messages(log: DataFrame) -> DataFrame:
-    """Distinct records parsed into typed readings (bad ones flagged, never dropped)."""
-    return parse_records(dedupe_records(log)).select(*READING_COLUMNS)
-
-
 def message_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: bad records with raw text, reason and the wrong fields."""
     return (parsed.where(F.col("bad"))

@@ -27,13 +27,11 @@ def bucket_labels(start, stop, seconds: int) -> Column:
     width = dt.timedelta(seconds=seconds)
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     first = epoch + ((start_i - epoch) // width + 1) * width
-    labels = []
-    cur = first
-    while cur < stop_i:
-        labels.append(cur)
-        cur += width
-    labels.append(stop_i)
-    return F.array(*[F.lit(x) for x in labels])
+    if first >= stop_i:
+        return F.array(F.lit(stop_i))
+    inner = F.sequence(F.lit(first), F.lit(stop_i - dt.timedelta(microseconds=1)),
+                       F.expr(f"interval {int(seconds)} seconds"))
+    return F.concat(inner, F.array(F.lit(stop_i)))
 
 
 def bucket_means(df: DataFrame, keys: list[str], columns: list[str], seconds: int,

@@ -14,7 +14,7 @@ from sensorlake.operators.points import readings_to_points
 from sensorlake.plans.common import messages
 from sensorlake.schemas import READING_COLUMNS, READING_FIELDS
 from sensorlake.session import run_folder
-from sensorlake.sources.tables import load_id, overwrite_partitions
+from sensorlake.sources.tables import load_id, overwrite_partitions, path_exists
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +46,26 @@ def ingest_log(log: DataFrame, readings_path: str, rejects_path: str,
     """Parse a load of the log and write it: readings (bad ones flagged) partitioned by UTC
     reading date, and bad records to the quarantine table. Both are also
     partitioned by ``load`` (default: a hash of the offset ranges), so replaying
-    the same offsets overwrites its own output and leaves the tables unchanged."""
+    the same offsets overwrites its own output. Records that another load has
+    brought already are left out, so an overlapping replay changes nothing either."""
     load = load or load_id(log)
     parsed = ingest.parse_records(ingest.dedupe_records(log)).withColumn("load", F.lit(load))
-    parsed = parsed.persist()
-    try:
-        overwrite_partitions(parsed.select(*READING_COLUMNS, F.to_date("ts").alias("date"), "load"),
-                             readings_path, ["date", "load"])
-        overwrite_partitions(ingest.message_rejects(parsed).withColumn("load", F.lit(load)),
-                             rejects_path, ["load"])
-    finally:
-        parsed.unpersist()
+    readings = parsed.select(*READING_COLUMNS, F.to_date("ts").alias("date"), "load")
+    overwrite_partitions(not_loaded(readings, readings_path, load), readings_path, ["date", "load"])
+    rejects = ingest.message_rejects(parsed).withColumn("load", F.lit(load))
+    overwrite_partitions(not_loaded(rejects, rejects_path, load), rejects_path, ["load"])
     return load
 
 
+def not_loaded(rows: DataFrame, path: str, load: str) -> DataFrame:
+    """``rows`` without the records that other loads have written to the table at ``path``."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    held = spark.read.parquet(path).where(F.col("load") != load).select("partition", "offset")
+    return rows.join(held, ["partition", "offset"], "left_anti").select(rows.columns)
+
+
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log into the readings and quarantine tables; return the readings table."""
     base = run_folder(spark, "ingest")

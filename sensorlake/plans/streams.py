@@ -23,7 +23,7 @@ from sensorlake.plans.common import messages, points
 from sensorlake.plans.training import _summary_frame, fit_all, train_models_to
 from sensorlake.schemas import DOCUMENT_COLUMNS
 from sensorlake.session import run_folder
-from sensorlake.sources.log import replay_log
+from sensorlake.sources.log import FILES_PER_SLICE, replay_log
 from sensorlake.sources.tables import compact_versions, overwrite_partitions
 from sensorlake.streaming import runner, scoring, upserts, windows
 
@@ -39,9 +39,10 @@ def _landing(spark: SparkSession, data_dir: str, base: str, slices: int = SLICES
 def run_with_restart(start: Callable[..., StreamingQuery], stop_after: int = 2) -> None:
     """Run one micro-batch (one landed slice) per trigger, stop after ``stop_after``
     batches, then restart from the same checkpoint until the source is drained."""
-    first = start(max_files_per_trigger=1, available_now=False, processing_time="2 seconds")
+    first = start(max_files_per_trigger=FILES_PER_SLICE, available_now=False, processing_time="2 seconds")
     runner.await_batches(first, stop_after)
-    runner.drain(start(max_files_per_trigger=1, available_now=True, processing_time=None))
+    runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True,
+                       processing_time=None))
 
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     train_models_to(spark, data_dir, model_dir)
     source = _landing(spark, data_dir, base, slices=4)
     query = scoring.start_scoring_stream(spark, source, f"{base}/documents", f"{base}/checkpoint",
-                                         model_dir=model_dir, console_rows=5)
+                                         model_dir=model_dir,
+                                         max_files_per_trigger=FILES_PER_SLICE)
     runner.drain(query)
     return scoring.read_documents(spark, f"{base}/documents").select(
         *DOCUMENT_COLUMNS, "anomaly_probability")
@@ -68,11 +70,11 @@ def restart_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(**kw):
         return scoring.start_scoring_stream(spark, source, table, checkpoint, placeholder=True,
-                                            console_rows=0, **kw)
+                                            console=False, **kw)
 
     run_with_restart(start)
     runner.reopen_last_batch(spark, checkpoint)
-    runner.drain(start(max_files_per_trigger=1, available_now=True))
+    runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
     return scoring.read_documents(spark, table).select(*DOCUMENT_COLUMNS)
 
 
@@ -209,7 +211,7 @@ def stream_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_with_restart(start)
     runner.reopen_last_batch(spark, checkpoint)
-    runner.drain(start(max_files_per_trigger=1, available_now=True))
+    runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
     return spark.read.parquet(folder).select("row_id", "measurement", "sensor_id", "time",
                                              "field", "value", "date")
 

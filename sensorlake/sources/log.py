@@ -13,13 +13,22 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, folder: str,
+# Files that ``replay_log`` writes for each slice; a trigger takes as many to read one slice.
+FILES_PER_SLICE = 4
+
+
+def read_message_stream(spark: SparkSession, folder: str | DataFrame,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the envelope files landing in ``folder`` (oldest first).
 
+    A streaming DataFrame, such as that of ``read_kafka_stream``, is returned as it
+    is, so every job that takes a folder takes a live stream as well.
+
     This is the offline stand-in for the Kafka source: the same envelope
     columns, so every downstream operator is shared with ``read_kafka_stream``.
     """
+    if isinstance(folder, DataFrame):
+        return folder
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -57,31 +66,33 @@ def kafka_publish_options(bootstrap_servers: str, topic: str = TOPIC) -> dict:
 
 
 def replay_log(log: DataFrame, folder: str, slices: int = 10,
-               drop_copies: bool = True) -> list[float]:
-    """Land an exported log in ``folder`` as ``slices`` files of about equal size, in
-    broker-time order, for a file-source stream to pick up one slice per trigger.
+               drop_copies: bool = True, files: int = FILES_PER_SLICE) -> list[float]:
+    """Land an exported log in ``folder`` in ``slices`` parts of about equal size and
+    ``files`` files each, in broker-time order, for a file-source stream to pick up.
 
     A topic holds one record per (topic, partition, offset), so whole copies
     that an export repeated are dropped first (``drop_copies``). Slice
     boundaries are approximate quantiles of the broker timestamp, computed in
     one distributed pass; a record and its copies (same broker time) always
-    land in the same slice. Each slice is written by its own job, oldest
-    first, so the stream sees them in arrival order.
+    land in the same slice. The log is read and deduplicated once, into a table
+    beside ``folder`` that is partitioned by slice. Each slice is then landed by its
+    own job, oldest first, so the stream sees them in arrival order.
     """
     if drop_copies:
         log = log.distinct()  # copies are whole rows: hash dedupe, collapsed map-side
     t = F.unix_micros("timestamp").cast("double")
     probs = [i / slices for i in range(1, slices)]
     cuts = log.select(t.alias("t")).approxQuantile("t", probs, 0.001) if slices > 1 else []
-    bounds = [None] + sorted(set(cuts)) + [None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t >= lo)
-        if hi is not None:
-            cond = cond & (t < hi)
-        log.where(cond).coalesce(1).write.mode("append").parquet(folder)
-    return bounds[1:-1]
+    cuts = sorted(set(cuts))
+    place = sum(((t >= cut).cast("int") for cut in cuts), F.lit(0))
+    staged = f"{folder.rstrip('/')}-staged"
+    (log.withColumn("slice", place).hint("rebalance", "slice")
+     .write.partitionBy("slice").parquet(staged))
+    table = log.sparkSession.read.parquet(staged)
+    for number in range(len(cuts) + 1):
+        (table.where(F.col("slice") == number).drop("slice").repartition(files)
+         .write.mode("append").parquet(folder))
+    return cuts
 
 
 def write_messages(messages: DataFrame, folder: str) -> str:

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                         fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+                         fmt: str = "parquet", gather: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    ``gather`` brings the rows of a partition together first, so it gets few files;
+    large partitions are still split over tasks.
+    """
+    if gather:
+        df = df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 

@@ -25,7 +25,7 @@ def test_scoring_stream_equals_batch_across_restart(spark, sf0001):
 
     def start(**kw):
         return scoring.start_scoring_stream(spark, source, table, ckpt, placeholder=True,
-                                            console_rows=0, **kw)
+                                            console=False, **kw)
 
     streams.run_with_restart(start)
     before = sorted(map(tuple, scoring.read_documents(spark, table).drop("batch_id").collect()))
