@@ -1,13 +1,13 @@
 """Column expressions: built-in Spark functions only, so they stay in generated code."""
 
 from sensorlake.functions.geo import format_location, parse_location
-from sensorlake.functions.numeric import hundredths, mean_hundredths_half_away, pearson
+from sensorlake.functions.numeric import mean_hundredths_half_away, pearson, whole_units
 from sensorlake.functions.scores import placeholder_unit
 from sensorlake.functions.time import (bucket_end, bucket_start, day_of_week, epoch_ms_to_ts,
                                        hour_of_day, ts_to_text)
 
 __all__ = [
     "bucket_end", "bucket_start", "day_of_week", "epoch_ms_to_ts", "format_location",
-    "hour_of_day", "hundredths", "mean_hundredths_half_away", "parse_location", "pearson",
+    "hour_of_day", "mean_hundredths_half_away", "parse_location", "pearson", "whole_units",
     "placeholder_unit", "ts_to_text",
 ]

@@ -149,7 +149,7 @@ def score_points_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("temperature").isNotNull() & F.col("humidity").isNotNull())
             .select("sensor_id", "time", "temperature", "humidity"))
     feats = producer_features(wide, ["sensor_id"], time_col="time", tie_breakers=(),
-                              time_unit="us")
+                              time_unit="us", decimals=6)
     scored = ml.score_frame(ml.load_all(model_dir), feats)
     out = scored.select("sensor_id", "time", "hour_of_day", "day_of_week", "temp_change_rate",
                         "humidity_change_rate", "avg_temp_last_5min", "status_prediction",
@@ -212,8 +212,8 @@ def stream_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run_with_restart(start)
     runner.reopen_last_batch(spark, checkpoint)
     runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
-    return spark.read.parquet(folder).select("row_id", "measurement", "sensor_id", "time",
-                                             "field", "value", "date")
+    return upserts.read_points(spark, folder).select("row_id", "measurement", "sensor_id", "time",
+                                                     "field", "value", "date")
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,56 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def newest_version(spark: SparkSession, path: str, version_col: str,
+                   before: int | None = None) -> int | None:
+    """The greatest version (below ``before``) of a table partitioned by version, by the
+    names of its folders, so that no data is read."""
+    if not path_exists(spark, path):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    versions = [int(n.partition("=")[2]) for n in names if n.startswith(f"{version_col}=")]
+    return max((v for v in versions if before is None or v < before), default=None)
+
+
+def read_version(spark: SparkSession, path: str, version_col: str,
+                 before: int | None = None) -> DataFrame | None:
+    """The newest version (below ``before``) of such a table, or None; other versions are not read."""
+    version = newest_version(spark, path, version_col, before)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{path}/{version_col}={version}")
+
+
+class VersionedTable:
+    """A small table that each micro-batch writes anew as its own version.
+
+    A re-run batch reads the version before its own, so that one must stay. Older ones
+    that this object wrote are removed; those of earlier runs are left alone.
+    """
+
+    def __init__(self, path: str, version_col: str = "version"):
+        self.path, self.version_col, self.written = path, version_col, []
+
+    def before(self, spark: SparkSession, version: int) -> DataFrame | None:
+        return read_version(spark, self.path, self.version_col, version)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        spark = df.sparkSession
+        folder = f"{self.path}/{self.version_col}={version}"
+        new = not path_exists(spark, folder)
+        overwrite_partitions(df.withColumn(self.version_col, F.lit(int(version))), self.path,
+                             [self.version_col])
+        previous = newest_version(spark, self.path, self.version_col, version)
+        for old in [v for v in self.written if previous is not None and v < previous]:
+            p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self.version_col}={old}")
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            self.written.remove(old)
+        if new:
+            self.written.append(version)
+
+
 def search_index_options(nodes: str, resource: str, id_field: str = "row_id",
                          batch_entries: int = 1000) -> dict:
     """Options for an Elasticsearch-style document sink (``format("es")``) that upserts

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sensorlake.operators.features import FIVE_MINUTES_MS, STATUS_THRESHOLD
 from sensorlake.operators.ingest import good_readings, parse_records
 from sensorlake.sources.log import read_message_stream
-from sensorlake.sources.tables import latest_version, overwrite_partitions
+from sensorlake.sources.tables import overwrite_partitions
 
 OUTPUT_SCHEMA = ("row_id string, sensor_id string, ts timestamp, temperature double, "
                  "humidity double, hour_of_day int, day_of_week int, temp_change_rate double, "
@@ -51,14 +51,15 @@ def update_features(key, batches: Iterator[pd.DataFrame], state: GroupState,
     pdf["_ms"] = (pd.to_datetime(pdf["ts"], utc=True).astype("int64") // 1_000_000).astype("int64")
     pdf["_t"] = np.round(pdf["temperature"].to_numpy() * 100).astype("int64")
     pdf["_h"] = np.round(pdf["humidity"].to_numpy() * 100).astype("int64")
-    pdf = pdf.sort_values(["_ms", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    order = ["_ms", "partition", "offset"]
+    pdf = pdf.drop_duplicates(order).sort_values(order, kind="mergesort").reset_index(drop=True)
 
     if state.exists:
         last_ms, last_p, last_o, last_t, last_h, buf_ms, buf_t = state.get
         buf_ms = np.asarray(buf_ms, dtype="int64")
         buf_t = np.asarray(buf_t, dtype="int64")
-        order = list(zip(pdf["_ms"], pdf["partition"], pdf["offset"]))
-        late = np.array([k < (last_ms, last_p, last_o) for k in order], dtype=bool)
+        places = zip(pdf["_ms"], pdf["partition"], pdf["offset"])
+        late = np.array([k <= (last_ms, last_p, last_o) for k in places], dtype=bool)
     else:
         last_t = last_h = None
         buf_ms = np.zeros(0, dtype="int64")
@@ -138,4 +139,8 @@ def start_stream_features(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_version(spark, table, ["row_id"], "batch_id").drop("batch_id")
+    """Features, one row per reading: that of the first batch that had it, as a record that
+    comes again is late by then."""
+    first = Window.partitionBy("row_id").orderBy("batch_id")
+    return (spark.read.parquet(table).withColumn("_rank", F.row_number().over(first))
+            .where("_rank = 1").drop("_rank", "batch_id"))

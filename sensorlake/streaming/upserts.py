@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.ingest import dedupe_records, good_readings, parse_records
 from sensorlake.operators.points import readings_to_points
 from sensorlake.sources.log import read_message_stream
-from sensorlake.sources.tables import latest_version, overwrite_partitions, path_exists
+from sensorlake.sources.tables import (VersionedTable, latest_version, overwrite_partitions,
+                                       read_version)
+from sensorlake.streaming.offsets import joined_ranges, offset_ranges, unread
 
 ALERT_THRESHOLD = 80.0
 
@@ -52,15 +54,7 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def read_latest_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The newest version of the keyed table (optionally the newest before a batch id)."""
-    if not path_exists(spark, table):
-        return None
-    df = spark.read.parquet(table)
-    if before is not None:
-        df = df.where(F.col("version") < before)
-    newest = df.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return df.where(F.col("version") == newest).drop("version")
+    return read_version(spark, table, "version", before)
 
 
 def start_latest_reading_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -69,15 +63,20 @@ def start_latest_reading_upsert(spark: SparkSession, source: str, table: str, ch
                                 processing_time: str | None = None) -> StreamingQuery:
     """Keep a keyed table of each sensor's latest reading. Batch ``k`` writes version
     ``k`` = merge(version before k, batch k); a re-run of batch k rebuilds the
-    same version from the same inputs, so replays change nothing."""
+    same version from the same inputs, so replays change nothing. The ranges of offsets
+    read so far are kept in a table beside it, so a record that comes again in a
+    later batch counts once."""
     stream = read_message_stream(spark, source, max_files_per_trigger)
+    latest, offsets = VersionedTable(table), VersionedTable(f"{table.rstrip('/')}-offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = good_readings(parse_records(dedupe_records(batch)))
-        summary = latest_per_sensor(readings)
-        previous = read_latest_table(batch.sparkSession, table, before=batch_id)
-        merged = merge_latest(previous, summary).withColumn("version", F.lit(int(batch_id)))
-        overwrite_partitions(merged, table, ["version"])
+        known = offsets.before(batch.sparkSession, batch_id)
+        ranges = offset_ranges(batch)
+        if known is not None:
+            batch, ranges = unread(batch, known), joined_ranges(known.unionByName(ranges))
+        summary = latest_per_sensor(good_readings(parse_records(dedupe_records(batch))))
+        latest.write(merge_latest(latest.before(batch.sparkSession, batch_id), summary), batch_id)
+        offsets.write(ranges, batch_id)
 
     return _start(stream, write_batch, checkpoint, available_now, processing_time)
 
@@ -133,3 +132,9 @@ def start_points_ingest(spark: SparkSession, source: str, folder: str, checkpoin
                              ["measurement", "date", "batch_id"])
 
     return _start(stream, write_batch, checkpoint, available_now, processing_time)
+
+
+def read_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The points, each (row_id, field) once: a record that came again in a later batch
+    has the same points, so whole copies are dropped."""
+    return spark.read.parquet(folder).drop("batch_id").distinct()

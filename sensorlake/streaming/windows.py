@@ -37,9 +37,12 @@ def start_sliding_stats(spark: SparkSession, source: str, table: str, checkpoint
     update mode each micro-batch emits the windows it changed, upserted into
     ``table`` by (sensor_id, window_start). Windows still open when a bounded
     run ends therefore hold their final values, and finished windows stop
-    changing once the watermark passes them."""
+    changing once the watermark passes them. A record that comes again counts once; its
+    id is kept until the watermark has passed all windows it could change."""
     stream = read_message_stream(spark, source, max_files_per_trigger)
-    stats = sliding_window_stats(good_readings(parse_records(stream)), size, slide, watermark)
+    readings = (good_readings(parse_records(stream)).withWatermark("ts", f"{watermark} {size}")
+                .dropDuplicates(["row_id", "ts"]))
+    stats = sliding_window_stats(readings, size, slide, watermark=None)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch_id", F.lit(int(batch_id))), table,

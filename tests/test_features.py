@@ -120,6 +120,17 @@ def test_microsecond_features_match_brute_force(spark):
             assert got[k] == pytest.approx(v, abs=1e-9), (width, k, got[k], v)
 
 
+def test_stored_values_are_rounded_once(spark):
+    """Three made-up readings of 10.004 and one of 10.01: the mean is 10.0055, not 10.0025."""
+    rows = [("a", at(1000 * i), t, 50.0) for i, t in enumerate((10.004, 10.004, 10.004, 10.01))]
+    df = spark.createDataFrame(rows, "sensor_id string, time timestamp, temperature double, "
+                                     "humidity double")
+    got = producer_features(df, ["sensor_id"], time_col="time", tie_breakers=(), time_unit="us",
+                            decimals=6).orderBy("time").collect()
+    assert [r.avg_temp_last_5min for r in got] == [10.0, 10.0, 10.0, 10.01]
+    assert [r.temp_change_rate for r in got] == [0.0, 0.0, 0.0, 0.01]
+
+
 def test_feature_plan_shape(spark, sf0001):
     """Ordered work runs in (sensor, slice) window partitions with hash aggregates only."""
     from sensorlake.plans.messages import compute_features, global_features

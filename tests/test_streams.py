@@ -8,7 +8,7 @@ from sensorlake.operators.ingest import dedupe_records, good_readings, parse_rec
 from sensorlake.plans import streams
 from sensorlake.plans.common import messages
 from sensorlake.sources.log import replay_log
-from sensorlake.streaming import runner, scoring, upserts, windows
+from sensorlake.streaming import features, offsets, runner, scoring, upserts, windows
 from sensorlake.streaming.windows import sliding_window_stats
 from tests.builders import at, envelope, reading_json
 
@@ -76,3 +76,49 @@ def test_alerts_once_per_record(spark, sf0001):
     alerts = streams.stream_temperature_alerts(spark, sf0001)
     assert alerts.count() == alerts.select("row_id").distinct().count()
     assert alerts.where(F.col("temperature") <= 80).count() == 0
+
+
+def test_copies_in_later_batches_change_nothing(spark):
+    """Made-up readings: the second batch repeats both of the first and brings a late one
+    with an offset between them."""
+    base = _base(spark)
+    first = [(0, 0, reading_json("a", 1000, 20.0, 50.0), at(1000)),
+             (0, 2, reading_json("a", 2000, 30.0, 50.0), at(1000))]
+    late = (0, 1, reading_json("a", 1500, 40.0, 50.0), at(9000))
+    jobs = {"latest": upserts.start_latest_reading_upsert, "points": upserts.start_points_ingest,
+            "windows": windows.start_sliding_stats, "features": features.start_stream_features}
+    for records in (first, [*first, late], [late]):
+        envelope(spark, records).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        for name, start in jobs.items():
+            runner.drain(start(spark, f"{base}/landing", f"{base}/{name}", f"{base}/{name}-ckpt"))
+    latest = upserts.latest_readings_view(upserts.read_latest_table(spark, f"{base}/latest")).first()
+    assert (latest.readings, latest.temperature) == (3, 30.0)
+    points = upserts.read_points(spark, f"{base}/points")
+    assert points.count() == points.select("row_id", "field").distinct().count() == 6
+    assert {r.n for r in windows.read_window_table(spark, f"{base}/windows").collect()} == {3}
+    rows = {r.row_id: r for r in features.read_feature_table(spark, f"{base}/features").collect()}
+    assert [rows[f"a_0_{i}"].late for i in range(3)] == [False, True, False]
+    assert rows["a_0_2"].temp_change_rate == 10.0
+
+
+def test_offset_ranges_join_across_chunks(spark):
+    size = offsets.CHUNK
+    numbers = [size - 2, size - 1, size, size + 1, size + 5, 3, 3]
+    records = spark.createDataFrame([("t", 0, n) for n in numbers], "topic string, partition int, offset long")
+    ranges = offsets.offset_ranges(records)
+    assert sorted((r["first"], r["last"]) for r in ranges.collect()) == [
+        (3, 3), (size - 2, size + 1), (size + 5, size + 5)]
+    asked = spark.createDataFrame([("t", 0, 4), ("t", 0, size), ("t", 1, 3)], records.schema)
+    assert sorted(map(tuple, offsets.unread(asked, ranges).collect())) == [("t", 0, 4), ("t", 1, 3)]
+
+
+def test_old_versions_of_the_latest_table_are_removed(spark):
+    base = _base(spark)
+    for i in range(4):
+        envelope(spark, [(0, i, reading_json("a", i, 20.0 + i, 50.0))]).coalesce(1).write.mode(
+            "append").parquet(f"{base}/landing")
+    runner.drain(upserts.start_latest_reading_upsert(
+        spark, f"{base}/landing", f"{base}/latest", f"{base}/ckpt", max_files_per_trigger=1))
+    versions = {r.version for r in spark.read.parquet(f"{base}/latest").select("version").collect()}
+    assert versions == {2, 3}
+    assert upserts.read_latest_table(spark, f"{base}/latest").first().readings == 4
