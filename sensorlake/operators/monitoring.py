@@ -1,5 +1,5 @@
 """Monitoring views over wide readings: current status, heat-map cells, severity,
-trends against predictions, histograms, correlations, alert episodes and runs,
+trends against predictions, histograms, correlations, anomalous runs, score drift,
 ROC points and hourly rollups."""
 
 from __future__ import annotations
@@ -117,36 +117,6 @@ def anomaly_factors(wide: DataFrame, factors=None) -> DataFrame:
                                               "r.correlation")
 
 
-def alert_history(wide: DataFrame, threshold: float = 0.8, gap_seconds: int = 1800,
-                  slice_seconds: int = 900) -> DataFrame:
-    """Alert episodes per sensor: anomalous readings, a new episode starting when one comes
-    ``gap_seconds`` or more after the previous one.
-
-    Ordered per sensor without putting a busy sensor in one task: rows are cut
-    into time slices; the previous alert and the current episode start are
-    carried into each slice from a per-(sensor, slice) summary.
-    """
-    gap_us = int(gap_seconds) * 1_000_000
-    alerts = with_slice(wide.where(F.col(SCORE) >= threshold), "time", slice_seconds)
-    part = Window.partitionBy("sensor_id", "_slice").orderBy("time")
-    alerts = alerts.withColumn("_lag", F.lag("time").over(part))
-    alerts = carry_max(alerts, ["sensor_id"], F.col("time"), "_seed_prev")
-    prev = F.coalesce(F.col("_lag"), F.col("_seed_prev"))
-    starts = F.unix_micros("time") - F.unix_micros(prev) >= gap_us
-    alerts = alerts.withColumn("_start", F.when(prev.isNull() | starts, F.col("time")))
-    running = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    alerts = alerts.withColumn("_within", F.max("_start").over(running))
-    alerts = carry_max(alerts, ["sensor_id"], F.col("_start"), "_seed_start")
-    episode = F.greatest("_within", "_seed_start")
-    agg = alerts.groupBy("sensor_id", episode.alias("_episode")).agg(
-        F.min("time").alias("first_alert"), F.max("time").alias("last_alert"),
-        F.count(F.lit(1)).alias("alerts"), F.max(SCORE).alias("max_score"),
-        F.max("temperature").alias("max_temperature"))
-    return agg.select("sensor_id", "first_alert", "last_alert",
-                      F.timestamp_micros(F.unix_micros("last_alert") + gap_us).alias("episode_end"),
-                      "alerts", "max_score", "max_temperature")
-
-
 def anomaly_runs(wide: DataFrame, threshold: float = 0.8, min_length: int = 2,
                  slice_seconds: int = 900) -> DataFrame:
     """Maximal runs of consecutive anomalous readings per sensor (a null score breaks a
@@ -265,3 +235,15 @@ def device_health_latest(health: DataFrame, as_of, battery_min: float = 20.0,
         "sensor_id", "last_report", "battery_pct", "rssi_dbm",
         F.when(b.isNull(), None).when(b < battery_min, "low").otherwise("ok").alias("battery_state"),
         F.when(r.isNull(), None).when(r < rssi_min, "low").otherwise("ok").alias("signal_state"))
+
+
+def model_drift_daily(wide: DataFrame) -> DataFrame:
+    """Per sensor and UTC day: readings with a status flag and a status score, and those
+    where the two disagree. Values from 0.5 up stand for 1, so classes and scores between
+    0 and 1 are judged alike; null and NaN count as absent."""
+    score, flag = F.nanvl("status_prediction", F.lit(None)), F.nanvl("status_flag", F.lit(None))
+    rows = wide.select("sensor_id", F.to_date("time").alias("date"),
+                       ((score >= 0.5) != (flag >= 0.5)).alias("differs"))
+    return (rows.where(F.col("differs").isNotNull()).groupBy("sensor_id", "date")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if("differs").alias("disagreements"))
+            .withColumn("share", F.col("disagreements") / F.col("readings")))

@@ -117,3 +117,25 @@ def message_quality_daily(parsed: DataFrame, late: DataFrame) -> DataFrame:
             .select("date", "records", "null_value", "not_json", "wrong_type", "no_timestamp",
                     "no_location", "bad_location",
                     F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
+
+
+def feature_skew_daily(features: DataFrame, sent: dict[str, str],
+                       tolerance: float = 0.015) -> DataFrame:
+    """Per UTC day and feature: readings whose recomputed value is more than ``tolerance``
+    from the one the producer sent, and how many sensors they come from.
+
+    ``sent`` names the sent column of each feature. Rows are added up per sensor and day
+    first, so counting sensors needs no distinct over readings.
+    """
+    differs = {f: F.abs(F.col(f) - F.col(s)) > tolerance for f, s in sent.items()}
+    per_sensor = features.groupBy(F.to_date("ts").alias("date"), "sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count_if(d).alias(f) for f, d in differs.items()])
+    long = per_sensor.select("date", "readings", F.explode(F.array(
+        *[F.struct(F.lit(f).alias("feature"), F.col(f).alias("differing")) for f in sent])).alias("f"))
+    return (long.select("date", "f.feature", "readings", "f.differing")
+            .groupBy("date", "feature")
+            .agg(F.sum("readings").alias("readings"), F.sum("differing").alias("differing"),
+                 F.count_if(F.col("differing") > 0).alias("sensors"))
+            .select("date", "feature", "readings", "differing",
+                    (F.col("differing") / F.col("readings")).alias("share"), "sensors"))

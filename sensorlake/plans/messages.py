@@ -9,7 +9,8 @@ from sensorlake.functions.geo import parse_location as _parse_location
 from sensorlake.functions.scores import (ANOMALY_MULTIPLIER, HUMIDITY_MULTIPLIER,
                                          STATUS_MULTIPLIER, placeholder_unit)
 from sensorlake.operators import ingest, quality
-from sensorlake.operators.features import FEATURE_COLUMNS, producer_features
+from sensorlake.operators.features import (COMPUTED_FEATURES, FEATURE_COLUMNS,
+                                           producer_features)
 from sensorlake.operators.points import readings_to_points
 from sensorlake.plans.common import messages
 from sensorlake.schemas import READING_COLUMNS, READING_FIELDS
@@ -139,6 +140,16 @@ def global_features(spark: SparkSession, data_dir: str,
     return producer_features(readings, [], slice_seconds=slice_seconds).select(*FEATURE_COLUMNS)
 
 
+def feature_skew_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily check of the features that producers send (scoring uses them) against those
+    recomputed from the log (training uses them)."""
+    sent = {name: f"sent_{name}" for name in COMPUTED_FEATURES}
+    readings = good_readings(spark, data_dir).select(
+        "sensor_id", "ts", "temperature", "humidity", "partition", "offset",
+        *[F.col(name).alias(column) for name, column in sent.items()])
+    return quality.feature_skew_daily(producer_features(readings, ["sensor_id"]), sent)
+
+
 def flag_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after a newer reading of the same sensor, and by how much."""
     return quality.flag_late_readings(good_readings(spark, data_dir))

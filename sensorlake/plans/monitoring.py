@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators import alerts
 from sensorlake.operators import monitoring as mon
 from sensorlake.operators.points import pivot_points
 from sensorlake.operators.points import union_measurements as _union
@@ -56,7 +57,17 @@ def anomaly_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_history(spark: SparkSession, data_dir: str, threshold: float = 0.8,
                   gap_seconds: int = 1800) -> DataFrame:
     """Alert episodes separated by 30 quiet minutes."""
-    return mon.alert_history(_wide(spark, data_dir), threshold, gap_seconds)
+    return alerts.alert_history(_wide(spark, data_dir), threshold, gap_seconds)
+
+
+def alert_investigation(spark: SparkSession, data_dir: str, threshold: float = 0.8,
+                        gap_seconds: int = 1800) -> DataFrame:
+    """Context of each alert episode: the last normal reading before it, the recovery after
+    it, and how many other sensors were alerting meanwhile."""
+    episodes = alerts.episode_context(_wide(spark, data_dir), threshold, gap_seconds)
+    path = f"{run_folder(spark, 'alerts')}/episodes"
+    episodes.write.parquet(path)
+    return alerts.with_other_sensors(spark.read.parquet(path))
 
 
 def anomaly_runs(spark: SparkSession, data_dir: str, threshold: float = 0.8,
@@ -107,3 +118,8 @@ def sensor_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_health_latest(spark: SparkSession, data_dir: str, as_of=REVIEW_AS_OF) -> DataFrame:
     """Latest battery and signal report of each sensor, judged against limits."""
     return mon.device_health_latest(pivot_points(points(spark, data_dir), "device_health"), as_of)
+
+
+def model_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of each sensor's readings whose status score disagrees with the flag."""
+    return mon.model_drift_daily(_wide(spark, data_dir))

@@ -18,14 +18,14 @@ BATCH = {
                  "dedupe_replayed_records", "offset_ranges", "parse_location",
                  "placeholder_scores", "compute_features", "global_features",
                  "flag_late_readings", "throughput_per_minute", "message_quality_daily",
-                 "write_points"],
+                 "write_points", "feature_skew_daily"],
     "training": ["global_stats", "anomaly_label", "sigma_label", "export_training_csv",
                  "read_training_csv", "assemble_features"],
     "monitoring": ["threshold_status", "geo_grid", "anomaly_severity", "actual_vs_predicted",
                    "anomaly_timeline", "reading_histogram", "anomaly_factors", "alert_history",
                    "anomaly_runs", "roc_curve", "hourly_rollup", "union_measurements",
                    "format_location", "wide_readings_daily", "sensor_gaps_daily",
-                   "device_health_latest"],
+                   "device_health_latest", "alert_investigation", "model_drift_daily"],
 }
 STREAMS = ["upsert_scored_documents", "compact_documents", "restart_scoring_stream", "latest_reading_upsert",
            "stream_temperature_alerts", "stream_points_ingest"]
