@@ -124,11 +124,12 @@ def union_measurements(points: DataFrame) -> DataFrame:
 
 
 def readings_to_points(readings: DataFrame, fields=("temperature", "humidity"),
-                       measurement: str = READINGS_MEASUREMENT) -> DataFrame:
-    """Typed readings -> long points (one per reading and field), with the UTC date."""
+                       measurement: str = READINGS_MEASUREMENT, keep=()) -> DataFrame:
+    """Typed readings -> long points (one per reading and field), with the UTC date and the
+    columns named in ``keep``."""
     stacked = readings.select(
-        "row_id", "sensor_id", F.col("ts").alias("time"),
+        "row_id", "sensor_id", F.col("ts").alias("time"), *keep,
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value"))
                             for f in fields])).alias("p"))
     return stacked.select("row_id", F.lit(measurement).alias("measurement"), "sensor_id", "time",
-                          "p.field", "p.value", F.to_date("time").alias("date"))
+                          "p.field", "p.value", F.to_date("time").alias("date"), *keep)

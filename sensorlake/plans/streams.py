@@ -25,7 +25,7 @@ from sensorlake.schemas import DOCUMENT_COLUMNS
 from sensorlake.session import run_folder
 from sensorlake.sources.log import FILES_PER_SLICE, replay_log
 from sensorlake.sources.tables import compact_versions, overwrite_partitions
-from sensorlake.streaming import runner, scoring, upserts, windows
+from sensorlake.streaming import monitoring, runner, scoring, upserts, windows
 
 SLICES = 10
 
@@ -229,3 +229,20 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_with_restart(start)
     return stream_feats.read_feature_table(spark, table)
+
+
+def live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep documents, points and rejects current from the log, with placeholder scores (with
+    a stop, a restart and a replayed batch); return the points."""
+    base = run_folder(spark, "monitoring")
+    source = _landing(spark, data_dir, base)
+
+    def start(**kw):
+        return monitoring.start_live_monitoring(
+            spark, source, f"{base}/points", f"{base}/rejects", f"{base}/checkpoint",
+            monitoring.document_table(f"{base}/documents"), placeholder=True, **kw)
+
+    run_with_restart(start)
+    runner.reopen_last_batch(spark, f"{base}/checkpoint")
+    runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
+    return monitoring.read_points(spark, f"{base}/points")

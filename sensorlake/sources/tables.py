@@ -8,6 +8,8 @@ again replaces its own files and leaves the rest of the table alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,6 +112,17 @@ def search_index_options(nodes: str, resource: str, id_field: str = "row_id",
             "es.write.operation": "upsert", "es.batch.size.entries": str(int(batch_entries))}
 
 
+def search_index_writer(nodes: str, resource: str, id_field: str = "row_id",
+                        fmt: str = "es") -> Callable[[DataFrame, int], None]:
+    """A sink for the documents of a stream: each micro-batch is upserted into a search index."""
+    options = search_index_options(nodes, resource, id_field)
+
+    def write(docs: DataFrame, batch_id: int) -> None:
+        docs.write.format(fmt).options(**options).mode("append").save()
+
+    return write
+
+
 def compact_versions(spark: SparkSession, table: str, key: list[str], version_col: str,
                      out: str) -> str:
     """Rewrite a versioned keyed table as one row per key (its latest version) into

@@ -28,7 +28,7 @@ BATCH = {
                    "device_health_latest", "alert_investigation", "model_drift_daily"],
 }
 STREAMS = ["upsert_scored_documents", "compact_documents", "restart_scoring_stream", "latest_reading_upsert",
-           "stream_temperature_alerts", "stream_points_ingest"]
+           "stream_temperature_alerts", "stream_points_ingest", "live_monitoring"]
 
 CASES = [(m, n) for m, names in BATCH.items() for n in names]
 
