@@ -26,8 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, that with the smallest id."""
-    classes = stored(near_duplicate_classes(docs), "classes")
+    """Keep one document of each class of near-duplicates, that with the smallest id.
+
+    Near-duplicates share 80 percent of their five-word n-grams.
+    """
+    classes = stored(near_duplicate_classes(docs, words=5, percent=80), "classes")
     first = without(docs, classes.where("doc_id <> component_id"))
     repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from corpus_pipeline import drop_near_duplicates
 from sensorlake.llm.ngram_join import near_duplicate_classes
 from sensorlake.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
 
@@ -64,6 +65,13 @@ def test_near_duplicate_classes(spark):
     assert sorted(map(tuple, near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect())) == want
 
 
+def test_stage_drops_copies_that_share_four_fifths(spark):
+    text = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:90] + ["x"] * 10)), (3, " ".join(text[:80] + ["y"] * 20))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).isEmpty()
