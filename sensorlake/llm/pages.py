@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,9 @@ OTHER = re.compile(
     r"|share|sharing|social|related|recommended|comments?|commentlist|discussion|respond|replies"
     r"|disqus|footer|masthead|topbar|toolbar|search|copyright|widget|alert)(?![a-z])", re.I)
 
+# Class names that tell what an element has around or inside it, not what it is.
+STATE = re.compile(r"(?<![\w-])(?:has|with|without|no)[-_][\w-]*", re.I)
+
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """The input with one more column: the article's text, empty if there is none.
@@ -56,44 +62,127 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     return pages.withColumn(text_col, article(F.col(html_col).cast("string")))
 
 
-def page_lines(page: str) -> Iterator[tuple[str, bool]]:
-    """``(text, inside an article element)`` for each line, blank ones where parts were left out."""
-    text, at, depth, skipped, nested = [], 0, 0, "", 0
-    for tag in MARKUP.finditer(page):
-        if not skipped:
-            text.append(page[at:tag.start()])
-        at, name = tag.end(), (tag[3] or "").lower()
-        if not name:
+class Element:
+    """An element from one of the page's tags to another, by their places."""
+
+    __slots__ = ("name", "start", "end", "parent", "closed", "other")
+
+    def __init__(self, name: str, start: int, end: int, parent: Element | None, other: bool):
+        self.name, self.start, self.end, self.parent, self.other = name, start, end, parent, other
+        self.closed = False  # by a tag of its own
+
+
+def page_elements(tags: list[re.Match]) -> list[Element]:
+    """All elements, the page itself first. Those without a closing tag end with what holds them."""
+    root = Element("", -1, len(tags), None, False)
+    found, path, blocks = [root], [root], [0]
+    places: dict[str, list[int]] = defaultdict(list)  # depths of the open elements of a name
+
+    def leave(depth: int, at: int) -> None:
+        while len(path) > depth:
+            element = path.pop()
+            element.end = at
+            places[element.name].pop()
+            if blocks[-1] == len(path):
+                blocks.pop()
+
+    for at, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if not name or name in VOID:
             continue
-        closing = bool(tag[2])
-        if skipped:
-            if name == skipped:
-                nested += -1 if closing else 1
-            if nested:
-                continue
-            skipped = ""
-            yield from [("", False)] * (WINDOW if not depth else 0)
+        if tag[2]:
+            if places[name] and (name not in INLINE or places[name][-1] > blocks[-1]):
+                path[places[name][-1]].closed = True
+                leave(places[name][-1], at)
             continue
-        if name in INLINE:
-            if not marked_other(name, tag[4]) or closing:
-                continue
-        yield "".join(text), depth > 0
-        text = []
-        if name in ARTICLE:
-            depth = max(0, depth + (-1 if closing else 1))
-            yield from [("", False)] * WINDOW
-        elif not closing and name not in VOID and (name in ASIDE or marked_other(name, tag[4])):
-            if re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at) or name == "footer":
-                skipped, nested = name, 1
-    if not skipped:
-        text.append(page[at:])
+        if name not in INLINE:
+            if path[blocks[-1]].name == "p":  # a paragraph holds no blocks
+                leave(blocks[-1], at)
+            blocks.append(len(path))
+        places[name].append(len(path))
+        path.append(Element(name, at, len(tags), path[-1], name in ASIDE or marked_other(name, tag[4])))
+        found.append(path[-1])
+    return found
+
+
+def left_out(page: str, tags: list[re.Match]) -> dict[int, Element]:
+    """Elements that are not the article, by the place of their first tag.
+
+    Forms and elements marked by their names stay if they hold a main element or an
+    article, or most of the text of a page without these. Teasers and comments may be
+    article elements too, so an article counts only if it isn't short beside the others
+    and the unmarked text.
+    """
+    elements = page_elements(tags)
+    others = [e for e in elements if e.other and (e.closed or e.name == "footer")]
+    if not others:
+        return {}
+    edges = [0, *(x for tag in tags for x in tag.span()), len(page)]
+    before = [0, *accumulate(len("".join(page[a:z].split())) for a, z in zip(edges[::2], edges[1::2]))]
+
+    def size(element: Element) -> int:
+        return before[element.end + 1] - before[element.start + 1]
+
+    unmarked, end = before[-1], -1
+    for element in others:
+        if element.start > end:
+            unmarked, end = unmarked - size(element), element.end
+    articles = [e for e in elements if e.name in ARTICLE]
+    least = NEAR_LONGEST * max([unmarked, *(size(e) for e in articles if e.name == "article")])
+    starts = [e.start for e in articles if e.name == "main" or size(e) >= least]
+
+    def holds_article(element: Element) -> bool:
+        if element.name in ASIDE and element.name != "form":
+            return False
+        if starts:
+            return bisect(starts, element.start) < bisect(starts, element.end)
+        return 2 * size(element) > before[-1]
+
+    return {e.start: e for e in others if not holds_article(e)}
+
+
+def page_lines(page: str) -> Iterator[tuple[str, bool]]:
+    """``(text, inside an article element)`` for each line, blank ones where parts were left out."""
+    tags = list(MARKUP.finditer(page))
+    skipped = left_out(page, tags)
+    text, at, depth, place = [], 0, 0, 0
+    gap = False  # whether parts were left out since the last text
+    while place <= len(tags):
+        tag = tags[place] if place < len(tags) else None
+        piece = page[at:tag.start() if tag else len(page)]
+        if piece and not piece.isspace():
+            if gap and not depth:
+                yield from [("", False)] * WINDOW
+            gap = False
+        text.append(piece)
+        if not tag:
+            break
+        at, name, part = tag.end(), (tag[3] or "").lower(), skipped.get(place)
+        place += 1
+        if part:
+            line = "".join(text)
+            if line.strip():
+                yield line, depth > 0
+            text, gap = [], True
+            place = part.end + part.closed
+            if part.end < len(tags):
+                at = tags[part.end].end() if part.closed else tags[part.end].start()
+            else:
+                at = len(page)
+        elif name and name not in INLINE:
+            yield "".join(text), depth > 0
+            text = []
+            if name in ARTICLE:
+                depth = max(0, depth + (-1 if tag[2] else 1))
+                yield from [("", False)] * WINDOW
     yield "".join(text), depth > 0
 
 
 def marked_other(name: str, attributes: str | None) -> bool:
     if not attributes or name in FRAMES:
         return False
-    return any(OTHER.search(m[1] or m[2] or m[3] or "") for m in ATTRIBUTE.finditer(attributes))
+    return any(OTHER.search(STATE.sub("", m[1] or m[2] or m[3] or ""))
+               for m in ATTRIBUTE.finditer(attributes))
 
 
 def main_text(page: str) -> str:

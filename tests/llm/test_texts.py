@@ -103,6 +103,16 @@ def test_main_text(spark):
         (1, want), (1, want), (2, ""), (3, ""), (4, "x")]
 
 
+def test_wrappers_named_like_other_parts_keep_their_article():
+    body = "<p>The whole story of the day.</p>"
+    for name in ("layout has-sidebar", "sidebar-layout", "site-search"):
+        assert main_text(f'<div class="{name}"><article>{body}</article></div>') == "The whole story of the day."
+        assert main_text(f'<div class="{name}"><div>{body}</div></div>') == "The whole story of the day."
+    teaser = '<div class="related"><article><p>More</p></article></div>'
+    assert main_text(f"<div>{body}</div>{teaser}") == "The whole story of the day."
+    assert main_text(f'<nav>{"Menu " * 90}</nav><div>{body}</div>') == "The whole story of the day."
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(2)
     vectors = np.floor(rng.normal(size=(1500, 6)) * rng.choice([1, 30, 300], (1500, 1))).astype(int)
