@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-# A stretch of text with at least this share of the longest one's length is kept with it.
+# A stretch of text with at least this share of the longest one's length is kept with it,
+# and so is all text between such stretches.
 NEAR_LONGEST = 0.25
 
 MARKUP = re.compile(
@@ -142,18 +143,22 @@ def left_out(page: str, tags: list[re.Match]) -> dict[int, Element]:
 
 
 def page_lines(page: str) -> Iterator[tuple[str, bool]]:
-    """``(text, inside an article element)`` for each line, blank ones where parts were left out."""
+    """``(text, inside an article element)`` for each line.
+
+    Parts that are left out leave blank lines, unless the text before and after them lies
+    in the element that held them.
+    """
     tags = list(MARKUP.finditer(page))
     skipped = left_out(page, tags)
     text, at, depth, place = [], 0, 0, 0
-    gap = False  # whether parts were left out since the last text
+    last, gap = -1, None  # place of the last text; first and last place in what held the parts since
     while place <= len(tags):
         tag = tags[place] if place < len(tags) else None
         piece = page[at:tag.start() if tag else len(page)]
         if piece and not piece.isspace():
-            if gap and not depth:
+            if gap and not depth and not gap[0] < last <= place <= gap[1]:
                 yield from [("", False)] * WINDOW
-            gap = False
+            last, gap = place, None
         text.append(piece)
         if not tag:
             break
@@ -163,7 +168,9 @@ def page_lines(page: str) -> Iterator[tuple[str, bool]]:
             line = "".join(text)
             if line.strip():
                 yield line, depth > 0
-            text, gap = [], True
+            text, holder = [], part.parent
+            gap = gap or (holder.start, holder.end)
+            gap = max(gap[0], holder.start), min(gap[1], holder.end)
             place = part.end + part.closed
             if part.end < len(tags):
                 at = tags[part.end].end() if part.closed else tags[part.end].start()
@@ -197,5 +204,6 @@ def main_text(page: str) -> str:
         runs = [run for run in runs if any(inside and text for text, inside in run)]
     else:
         lengths = [sum(len(text) for text, _ in run) for run in runs]
-        runs = [run for run, n in zip(runs, lengths) if n >= NEAR_LONGEST * max(lengths)]
+        long = [i for i, n in enumerate(lengths) if n >= NEAR_LONGEST * max(lengths)]
+        runs = runs[long[0]:long[-1] + 1] if long else []
     return " ".join(text for run in runs for text, _ in run if text)

@@ -113,6 +113,14 @@ def test_wrappers_named_like_other_parts_keep_their_article():
     assert main_text(f'<nav>{"Menu " * 90}</nav><div>{body}</div>') == "The whole story of the day."
 
 
+def test_short_text_after_left_out_parts():
+    long, other = "word " * 60 + "end.", '<div class="ad">Buy!</div><form>Go</form>'
+    assert main_text(f"<div><p>{long}</p>{other}<p>Bye.</p></div>") == f"{long} Bye."
+    gap = "<div><div><div>"
+    assert main_text(f"<p>{long}</p>{gap}<p>Short.</p>{gap}<p>{long}</p>") == f"{long} Short. {long}"
+    assert main_text(f"<div><p>{long}</p></div><div>{other}<p>Imprint</p></div>") == long
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(2)
     vectors = np.floor(rng.normal(size=(1500, 6)) * rng.choice([1, 30, 300], (1500, 1))).astype(int)
