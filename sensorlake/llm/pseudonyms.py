@@ -23,15 +23,36 @@ LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALPHABETS = (DIGITS, LOWER, LOWER.upper())
 HEXADECIMAL = ("0123456789abcdef", "0123456789ABCDEF")
 
-LIKELY = re.compile(r"[0-9@]")
+# Characters of an account number (IBAN) by country.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def account_pattern() -> str:
+    """Numbers of their country's length; those of other countries end where the text allows."""
+    known = "|".join(ACCOUNT_SIZES.values()).replace(" ", "|")
+    sized = [f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[a-z0-9]{{4}}){{{size // 4 - 1}}}"
+             + (f" ?[a-z0-9]{{{size % 4}}}" if size % 4 else "")
+             for size, countries in ACCOUNT_SIZES.items()]
+    other = f"(?!{known})[a-z]{{2}}[0-9]{{2}}(?: ?[a-z0-9]{{4}}){{2,7}}(?: ?[a-z0-9]{{1,3}})?"
+    return f"(?=[a-z]{{2}}[0-9]{{2}})(?:{'|'.join([*sized, other])})"
+
+
+SECRET_LABEL = r"(?:api[_-]?key|secret|token|passw(?:or)?d|pwd)"
+LIKELY = re.compile(rf"[0-9@]|{SECRET_LABEL}", re.I)
 PERSONAL = re.compile(
     r"(?<![\w.+%-])(?P<email>[\w.+%-]++@[a-z0-9-]+(?:\.[a-z0-9-]+)+)"
-    r"|(?<![a-z])(?P<label>(?:api[_-]?key|secret|token|passw(?:or)?d|pwd)\w*[\"']?\s*[=:]\s*[\"']?)"
+    rf"|(?<![a-z])(?P<label>{SECRET_LABEL}\w*[\"']?\s*[=:]\s*[\"']?)"
     r"(?P<secret>[a-z0-9_/+-]{12,})"
     r"|(?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])"
     r"|(?<![\w/.-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?P<dot>[/.])[0-9]{2}(?P=dot)[0-9]{4})"
     r"(?![\w/-]|\.[0-9])"
-    r"|(?<!\w)(?P<iban>[a-z]{2}[0-9]{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?)(?!\w)"
+    rf"|(?<!\w)(?P<iban>{account_pattern()})(?!\w)"
     r"|(?<![\w+.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)){2}[0-9]{1,7})(?!\w|-[0-9])"
     r"|(?<![\w+.-])(?P<security>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])"
     r"|(?<![\w+.-])(?P<phone>\+[0-9]{1,3}(?: ?\([0-9]{2,5}\))?(?:[ .-]?[0-9]{2,5}){2,4}"

@@ -42,6 +42,18 @@ def test_pseudonyms(spark):
     assert out[3].text is None and out[3].n_replaced == 0
 
 
+def test_account_numbers_before_words_and_secrets_without_digits():
+    there, back = Pseudonyms(b"k"), Pseudonyms(b"k", back=True)
+    # Invented values in the formats of real ones.
+    for value in ("ES91 2100 0418 4502 0005 1332", "BE68539007547034", "NO93 8601 1117 947"):
+        for after in (" for rent", " with mail a1b@example.com", ""):
+            new, n = there.replace(value + after)
+            assert n == 1 + ("@" in after) and value not in new
+            assert back.replace(new)[0] == value + after
+    new, n = there.replace("password=correcthorsebattery")
+    assert n == 1 and new.startswith("password=") and "correcthorse" not in new
+
+
 def test_leaks(spark):
     rnd = random.Random(3)
     parts = ["ka", "lo", "mi", "ru", "te", "so"]
