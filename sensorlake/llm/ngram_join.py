@@ -89,6 +89,10 @@ def shingle_sets(hasher: WordHasher, column: pa.Array, words: int) -> Iterator[n
             yield np.unique(grams[a:z])
 
 
+def set_hash(grams: np.ndarray) -> np.uint64:
+    return mixed(mixed(grams).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(grams)))[0]
+
+
 def range_frequencies(rows: DataFrame, words: int) -> np.ndarray:
     """N-grams over all documents, each counted once a document, by the top bits of their hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +125,7 @@ def prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
                 prefix.append(grams[order[:prefix_length(len(grams), percent)]].view(np.int64))
                 counts = np.bincount(grams % np.uint64(BINS), minlength=BINS)
                 bins.append(np.minimum(counts, 32767).astype(np.int16))
-                node.append(mixed(mixed(grams).sum(keepdims=True, dtype=np.uint64)
-                                  + np.uint64(len(grams)))[0])
+                node.append(set_hash(grams))
                 size.append(len(grams))
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "node": np.array(node, np.uint64).view(np.int64),
@@ -201,21 +204,37 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, words: int,
              percent: int) -> DataFrame:
-    """Pairs that link, by their whole n-gram sets, each set built once."""
+    """Pairs that link, by their whole n-gram sets.
+
+    One text is read for each node, found by the smallest id. Nodes whose rows all lack an
+    id are looked for among the texts without one.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
-            grams = [x.view(np.int64) for x in shingle_sets(hasher, batch.column(1), words)]
-            yield pa.RecordBatch.from_pydict(
-                {"node": batch.column(0), "grams": pa.array(grams, pa.list_(pa.int64()))})
+            grams = list(shingle_sets(hasher, batch.column(1), words))
+            yield pa.RecordBatch.from_pydict({
+                "asked": batch.column(0),
+                "node": np.array([set_hash(x) for x in grams], np.uint64).view(np.int64),
+                "grams": pa.array([x.view(np.int64) for x in grams], pa.list_(pa.int64()))})
+
+    def built(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(build, "asked long, node long, grams array<long>")
 
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    chosen = stored(sets.groupBy("node").agg(F.min(F.struct("id", "size")).alias("one"))
-                    .join(needed, "node").select("node", "one.id"), "chosen")
+    chosen = stored(sets.groupBy("node").agg(F.min("id").alias("id")).join(needed, "node")
+                    .select("node", "id"), "chosen")
+    nameless = chosen.where("id is null").select("node")
+    named = chosen.where("id is not null")
     if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    whole = stored(rows.join(chosen, "id").select("node", "text")
-                   .mapInArrow(build, "node long, grams array<long>"), "sets")
+        named = F.broadcast(named)
+    # An id may come again with another text, which is not the node's.
+    whole = built(rows.join(named, "id").select("node", "text")).where("asked = node").drop("asked")
+    if not nameless.isEmpty():
+        texts = rows.where("id is null").select(F.lit(None).cast("long").alias("node"), "text")
+        whole = whole.union(built(texts).drop("asked").join(nameless, "node", "left_semi")
+                            .dropDuplicates(["node"]))
+    whole = stored(whole, "sets")
     both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(whole.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
     return both.where(enough(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)

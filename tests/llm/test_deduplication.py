@@ -65,6 +65,15 @@ def test_near_duplicate_classes(spark):
     assert sorted(map(tuple, near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect())) == want
 
 
+def test_rows_without_an_id_hide_no_links(spark):
+    text = [f"w{i}" for i in range(200)]
+    a, b, c = (" ".join(text[:200 - n] + ["x"] * n) for n in (0, 10, 20))
+    rows = [(None, a), (7, a), (8, b), (None, c), (9, "alone"), (9, "other text")]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [
+        (0, 7), (0, 7), (7, 7), (8, 7), (9, 9), (9, 9)]
+
+
 def test_stage_drops_copies_that_share_four_fifths(spark):
     text = [f"w{i}" for i in range(100)]
     rows = [(1, " ".join(text)), (2, " ".join(text[:90] + ["x"] * 10)), (3, " ".join(text[:80] + ["y"] * 20))]
