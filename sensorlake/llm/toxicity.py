@@ -30,11 +30,12 @@ STEMS = (3, 4, 5)
 LEAST_DOCUMENTS = 3
 NO_CALIBRATION = -5.0  # base of the curve when labels are too few to calibrate it
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€]+[^\W\d_]|[0-9@$|+€][^\W\d_]|([^\W\d_])\1\1"
+DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€]+[^\W\d_]|[0-9@$!|+€][^\W\d_]|([^\W\d_])\1\1"
                        r"|(?<![^\W\d_])[^\W\d_](?:[.\-_*/][^\W\d_]){2,}(?![^\W\d_])")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
 KNOWN_WORDS = 500_000
+OTHER_WORD = 8.0  # what a word that is not common costs besides its letters
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -59,10 +60,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.coalesce("text", F.lit("")).alias("text"), "label")
     calibration = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     model = character_model(rows)
-    weights = word_weights(labelled.where(~calibration), model)
-    slope, base = calibrated(labelled.where(calibration), weights, model)
+    common = common_words(labelled)
+    weights = word_weights(labelled.where(~calibration), model, common)
+    slope, base = calibrated(labelled.where(calibration), weights, model, common)
     kind = docs.schema[id_col].dataType.simpleString()
-    return (rows.mapInArrow(evidence(weights, model), f"id {kind}, evidence double")
+    return (rows.mapInArrow(evidence(weights, model, common), f"id {kind}, evidence double")
             .select(F.col("id").alias(id_col),
                     (1 / (1 + F.exp(-(F.col("evidence") * slope + base)))).alias("score")))
 
@@ -84,8 +86,10 @@ def character_model(rows: DataFrame) -> np.ndarray:
 class Restorer:
     """Finds the letters most likely meant by a disguised word."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray, common: dict[str, float] | None = None):
         self.model, self.codes = model, letter_codes()
+        self.common = common or {}
+        self.longest = max(map(len, self.common), default=0)
         self.bonus = math.log(20)  # about what a letter costs, so that length decides nothing
 
     def lattice(self, word: str) -> list[tuple[str, ...]]:
@@ -104,10 +108,10 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """Viterbi decoding; a state is the last two letters."""
-        states = {(0, 0): (0.0, "")}
+        states: dict[tuple[int, int], tuple] = {(0, 0): (0.0, None)}  # score and path, last letters first
         for choices in [*self.lattice(word.lower()), (" ",)]:
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in states.items():
+            following: dict[tuple[int, int], tuple] = {}
+            for (a, b), (score, path) in states.items():
                 for letters in choices:
                     x, y, total = a, b, score
                     for letter in letters:
@@ -115,15 +119,38 @@ class Restorer:
                         total += float(self.model[x, y, code]) + self.bonus
                         x, y = y, code
                     if total > following.get((x, y), (-math.inf,))[0]:
-                        following[x, y] = total, text + letters
+                        following[x, y] = total, (letters, path)
             states = following
-        return max(states.values())[1].strip()
+        path, found = max(states.values(), key=lambda state: state[0])[1], []
+        while path:
+            letters, path = path
+            found.append(letters)
+        return "".join(reversed(found)).strip()
 
     def words(self, part: str) -> set[str]:
         """Words of a part of a text without white space, or of letters spaced out."""
         found = set(WORD.findall(part.lower()))
-        if len(part) <= 64 and (" " in part or DISGUISED.search(part)):
-            found.add(self.restore(part.strip(".,;:?!\"'()")))
+        if " " in part or DISGUISED.search(part):
+            word = self.restore(part.lstrip(".,;:?\"'()").rstrip(".,;:?!\"'()"))
+            found.update(self.split(word) if " " in part else [word])
+        return found
+
+    def split(self, letters: str) -> list[str]:
+        """The likeliest words that make up a row of letters, common ones or others."""
+        # Up to each place: score, start of the last word, and the same if that is not a common one.
+        best, other = [(0.0, 0)], (-math.inf, 0)
+        for end in range(1, len(letters) + 1):
+            other = max(other, (best[-1][0] - OTHER_WORD, end - 1))
+            other = other[0] - self.bonus, other[1]
+            best.append(max([other, *(
+                (best[start][0] + self.common[word], start)
+                for start in range(max(0, end - self.longest), end)
+                if (word := letters[start:end]) in self.common)]))
+        found, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            found.append(letters[start:end])
+            end = start
         return found
 
 
@@ -138,11 +165,27 @@ def features(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in STEMS if len(word) > n)]
 
 
-def word_weights(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
+def common_words(labelled: DataFrame) -> dict[str, float]:
+    """Log share of each word that several documents hold, to tell where spaced-out words end."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                seen.update(set(WORD.findall(text.lower())))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(seen), pa.string()),
+                                          "n": pa.array(list(seen.values()), pa.int64())})
+
+    rows = (labelled.select("text").mapInArrow(count, "word string, n long").groupBy("word")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS).collect())
+    total = sum(n for _, n in rows)  # bounded by the sample
+    return {word: math.log(n / total) for word, n in rows}
+
+
+def word_weights(labelled: DataFrame, model: np.ndarray, common: dict[str, float]) -> dict[str, float]:
     """How much likelier each word or stem is in toxic documents, as a logarithm."""
     def count(known: frozenset | None) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            restorer, seen, memo = Restorer(model), Counter(), {}
+            restorer, seen, memo = Restorer(model, common), Counter(), {}
             for batch in batches:
                 for text in batch.column(0).to_pylist():
                     here = set()
@@ -171,27 +214,30 @@ def word_weights(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     return {f: w for f, w in weights.items() if w > 0}
 
 
-def evidence(weights: dict[str, float], model: np.ndarray) -> Callable:
+def evidence(weights: dict[str, float], model: np.ndarray, common: dict[str, float]) -> Callable:
     """The two strongest signs in each text, added."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, known = Restorer(model), {}
+        restorer, known = Restorer(model, common), {}
         begins = {f.lstrip("=")[:STEMS[0]] for f in weights}
 
-        def weight(part: str) -> float:
+        def weights_of(part: str) -> list[float]:
+            """The strongest sign, or the two strongest words of letters spaced out."""
             word = part.strip(".,").lower()
             if word.isalpha() and word[:STEMS[0]] not in begins and not REPEATED.search(word):
-                return 0.0
-            return max((weights.get(f, 0.0) for word in restorer.words(part)
-                        for f in features(word)), default=0.0)
+                return []
+            found = sorted((max(weights.get(f, 0.0) for f in features(word))
+                            for word in restorer.words(part)), reverse=True)
+            return [value for value in found[:2 if " " in part else 1] if value]
 
         def strongest(text: str) -> float:
             first = second = 0.0
             for part in parts(text):
-                value = known.get(part)
-                if value is None:
-                    value = known[part] = weight(part)
-                if value > second:
-                    first, second = max(first, value), min(first, value)
+                values = known.get(part)
+                if values is None:
+                    values = known[part] = weights_of(part)
+                for value in values:
+                    if value > second:
+                        first, second = max(first, value), min(first, value)
             return first + second
 
         for batch in batches:
@@ -205,11 +251,11 @@ def evidence(weights: dict[str, float], model: np.ndarray) -> Callable:
     return run
 
 
-def calibrated(labelled: DataFrame, weights: dict[str, float],
-               model: np.ndarray) -> tuple[float, float]:
+def calibrated(labelled: DataFrame, weights: dict[str, float], model: np.ndarray,
+               common: dict[str, float]) -> tuple[float, float]:
     """Slope and base of the logistic curve from evidence to probability."""
     rows = (labelled.select(F.col("label").alias("id"), "text")
-            .mapInArrow(evidence(weights, model), "id long, evidence double")
+            .mapInArrow(evidence(weights, model, common), "id long, evidence double")
             .groupBy("id", F.round("evidence", 1).alias("x")).count().collect())
     if len({row.id for row in rows}) < 2:
         return (1.0, NO_CALIBRATION) if weights else (0.0, -math.inf)

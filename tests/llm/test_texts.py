@@ -86,14 +86,16 @@ def test_toxicity(spark):
     rnd = random.Random(6)
     parts = ["ka", "lo", "mi", "do", "ti", "ri"]
     rows = [(i, sentence(rnd, parts) + (" idiot loser" if i % 4 == 0 else "") + " end") for i in range(400)]
-    hidden = ["such an 1d10t and l0ser here", "you i d i o t and l.o.s.e.r", "an idiooooot, a looooser"]
+    hidden = ["such an 1d10t and l0ser here", "you i d i o t and l.o.s.e.r", "an idiooooot, a looooser",
+              "such a i d i o t but a l o s e r here", "a !diot and a !d!ot",
+              " ".join("kalomi" * 8 + "suchanidiotandaloser")]
     rows += [(1000 + i, t) for i, t in enumerate([*hidden, None, "", sentence(rnd, parts[:3])])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(301, None)],
                                    "doc_id long, toxic int")
     got = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
     assert all((got[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
-    assert all(got[1000 + i] >= 0.3 for i in range(3)) and all(got[1003 + i] < 0.3 for i in range(3))
+    assert all(got[1000 + i] >= 0.3 for i in range(6)) and all(got[1006 + i] < 0.3 for i in range(3))
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     restorer = Restorer(character_model(docs.withColumnRenamed("doc_id", "id")))
     assert restorer.restore("1d10t") == "idiot"
