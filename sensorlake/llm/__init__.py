@@ -5,7 +5,7 @@ its parameters as keyword arguments. ``jobs`` applies them to the tables of a
 data folder.
 
 Functions that run in Python workers are shipped to them by value, so a cluster
-needs only numpy and pyarrow on its workers, not this package.
+needs numpy, pyarrow, pandas, regex and tiktoken on its workers, but not this package.
 """
 
 import sys

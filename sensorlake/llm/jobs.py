@@ -3,7 +3,7 @@
 Each job takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark``
 (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as
-Parquet.
+Parquet. Two jobs take tables instead: ``audited_rows`` and ``shared_beginnings``.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.byte_pairs import decode_ids, encode_texts
 from sensorlake.llm.decontamination import find_leaks
 from sensorlake.llm.language_id import predict_language
+from sensorlake.llm.manifest import folded_root, row_digest, with_witnesses
 from sensorlake.llm.ngram_join import near_duplicate_classes
 from sensorlake.llm.packing import pack_sequences
 from sensorlake.llm.pages import extract_main_text
+from sensorlake.llm.prefix_trie import build_trie
 from sensorlake.llm.pseudonyms import pseudonymize
 from sensorlake.llm.storage import table
 from sensorlake.llm.substring_dedup import remove_repeated_passages
@@ -109,3 +112,43 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = vectors.select("vec_id", F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_products(whole.where("vec_id % 50 = 0"), whole)
+
+
+def default_ranks() -> str:
+    """The ranks of the same vocabulary, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document, decoded again, as digests."""
+    ranks = ranks or default_ranks()
+    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def audited_rows(docs: DataFrame, found: str) -> DataFrame:
+    """The manifest of documents, with each one's text as ``found`` checked against its root."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "lang", row_digest(*fields, "text").alias("leaf"),
+                         row_digest(*fields, found).alias("found"))
+    rows = with_witnesses(leaves, group="lang", order="doc_id")
+    beside = F.array_join(F.transform("witness", lambda step: F.concat(step.before, step.after)), "")
+    return (rows.withColumn("folded_root", folded_root("found", "witness"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversations, with a digest of the ids that end at each node.
+
+    Ids are joined by ranges first, so that many equal conversations make few rows.
+    """
+    nodes, ends = build_trie(turns, conversations)
+    ranges = ends.groupBy("node", F.floor(F.col("conv_id") / 65536).alias("range")).agg(F.array_join(
+        F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",").alias("ids"))
+    listed = ranges.groupBy("node").agg(F.array_join(F.transform(F.array_sort(
+        F.collect_list(F.struct("range", "ids"))), lambda part: part.ids), ",").alias("ids"))
+    return nodes.join(listed, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.sha2(F.coalesce("ids", F.lit("")), 256).alias("ends_sha256"))
