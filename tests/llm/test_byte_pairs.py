@@ -58,5 +58,6 @@ def test_queue_gives_the_lowest_rank():
         queue.add(rank, [place])
     taken = []
     while queue.places:
-        taken += [(queue.lowest(), place) for place in queue.take(queue.lowest())]
+        rank = queue.lowest()
+        taken += [(rank, place) for place in queue.take(rank)]
     assert taken == sorted((rank, place) for place, rank in enumerate(ranks))
