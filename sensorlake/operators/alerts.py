@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.sequences import with_slice
+from sensorlake.operators.sequences import carry_max, with_slice
 
 SCORE = "anomaly_prediction"
 SLICE_SECONDS = 900
@@ -117,3 +117,67 @@ def with_other_sensors(episodes: DataFrame, slice_seconds: int = 1800) -> DataFr
         F.count(F.lit(1)).alias("other_sensors"))
     return (episodes.join(counts, ["sensor_id", "first_alert"], "left")
             .withColumn("other_sensors", F.coalesce("other_sensors", F.lit(0))))
+
+
+def judged_episodes(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Alert episodes of readings that are judged already (``sensor_id, ts, temperature,
+    anomalous``; one per sensor and time), with ``longest_run``, the most anomalous readings
+    in a row: a single glitch has 1, a lasting anomaly many.
+    """
+    rows = with_slice(readings, "ts", min(SLICE_SECONDS, gap_seconds))
+    normal = F.when(~F.col("anomalous"), F.col("ts"))
+    so_far = Window.partitionBy("sensor_id", "_slice").orderBy("ts").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = carry_max(rows.withColumn("_within", F.max(normal).over(so_far)), ["sensor_id"], normal, "_seed")
+    # Readings of one run share the last normal reading before them.
+    runs = rows.where("anomalous").groupBy(
+        "sensor_id", "_slice", F.greatest("_within", "_seed").alias("_run")).agg(
+        F.min("ts").alias("first_alert"), F.max("ts").alias("last_alert"),
+        F.count(F.lit(1)).alias("alerts"), F.max("temperature").alias("max_temperature"))
+    slices = runs.groupBy("sensor_id", "_slice").agg(
+        F.min("first_alert").alias("first_alert"), F.max("last_alert").alias("last_alert"))
+    numbers = _numbered(slices, gap_seconds).select("sensor_id", "_slice", "_episode")
+
+    def summed(rows: DataFrame, *keys: str, longest: str) -> DataFrame:
+        return rows.groupBy("sensor_id", "_episode", *keys).agg(
+            F.min("first_alert").alias("first_alert"), F.max("last_alert").alias("last_alert"),
+            F.sum("alerts").alias("alerts"), F.max("max_temperature").alias("max_temperature"),
+            F.expr(longest).alias("longest_run"))
+
+    whole_runs = summed(runs.join(numbers, ["sensor_id", "_slice"]), "_run", longest="sum(alerts)")
+    return summed(whole_runs, longest="max(longest_run)").drop("_episode")
+
+
+def sensor_sites(points: DataFrame) -> DataFrame:
+    """Each sensor's site: that of its last written point that has one, else null."""
+    return points.where("sensor_id is not null").groupBy("sensor_id").agg(
+        F.max_by("site", F.when(F.col("site").isNotNull(), F.col("write_seq"))).alias("site"))
+
+
+def alert_incidents(episodes: DataFrame, sites: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Episodes of one site that are open at the same time, directly or through others, as one row.
+
+    A sensor without a site is a site of its own. An episode opens an incident when all
+    earlier ones of the site have ended. Their latest end is a running maximum that
+    time slices hand on, so a large site is not ordered in one task.
+    """
+    place = F.coalesce(F.concat(F.lit("site "), "site"), F.concat(F.lit("sensor "), "sensor_id"))
+    rows = with_slice(episodes.join(sites, "sensor_id", "left").withColumn("_place", place),
+                      "first_alert", slice_seconds)
+    order = Window.partitionBy("_place", "_slice").orderBy("first_alert", "sensor_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = carry_max(rows.withColumn("_within", F.max("episode_end").over(earlier)), ["_place"],
+                     F.col("episode_end"), "_seed")
+    ended = F.greatest("_within", "_seed")
+    opens = F.when(ended.isNull() | (F.col("first_alert") >= ended), F.col("first_alert"))
+    rows = rows.withColumn("_opens", opens).drop("_within", "_seed")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = carry_max(rows.withColumn("_within", F.max("_opens").over(so_far)), ["_place"],
+                     F.col("_opens"), "_seed")
+    return rows.groupBy("_place", "site", F.greatest("_within", "_seed").alias("incident_start")).agg(
+        F.min(F.struct("first_alert", "sensor_id")).alias("_first"),
+        F.max("episode_end").alias("incident_end"), F.count_distinct("sensor_id").alias("sensors"),
+        F.count(F.lit(1)).alias("episodes"), F.sum("alerts").alias("alerts"),
+        F.max("max_score").alias("max_score")).select(
+        "incident_start", F.col("_first.sensor_id").alias("first_sensor"), "site", "incident_end",
+        "sensors", "episodes", "alerts", "max_score")

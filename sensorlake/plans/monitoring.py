@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import alerts
+from sensorlake.operators import alerts, coverage, dashboard
 from sensorlake.operators import monitoring as mon
-from sensorlake.operators.points import pivot_points
+from sensorlake.operators.device_health import with_latest_reports
+from sensorlake.operators.points import lookback, pivot_points, time_range
 from sensorlake.operators.points import union_measurements as _union
 from sensorlake.plans.common import REVIEW_AS_OF, points
 from sensorlake.session import run_folder
@@ -123,3 +124,50 @@ def device_health_latest(spark: SparkSession, data_dir: str, as_of=REVIEW_AS_OF)
 def model_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of each sensor's readings whose status score disagrees with the flag."""
     return mon.model_drift_daily(_wide(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, threshold: float = 0.8,
+                    gap_seconds: int = 1800) -> DataFrame:
+    """Alert episodes that overlap at one site, as one incident each, so an event there raises
+    one alarm instead of one per sensor."""
+    stored = points(spark, data_dir)
+    episodes = alerts.alert_history(pivot_points(stored), threshold, gap_seconds)
+    return alerts.alert_incidents(episodes, alerts.sensor_sites(stored))
+
+
+def anomaly_device_health(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Battery and signal of the device at each anomaly, to tell failing devices from real events."""
+    stored = points(spark, data_dir)
+    score = F.col(mon.SCORE)
+    anomalies = (pivot_points(stored, fields=[mon.SCORE]).where(~F.isnan(score) & (score >= threshold))
+                 .select("sensor_id", "time", score))
+    return with_latest_reports(anomalies, pivot_points(stored, "device_health"),
+                               {"battery_pct": "battery_at", "rssi_dbm": "rssi_at"})
+
+
+def store_coverage(stored: DataFrame, folder: str, start=None, stop=None) -> None:
+    """Write the daily coverage summaries of the points in [start, stop), whole UTC days."""
+    wide = pivot_points(time_range(stored, start, stop), fields=["latitude", "longitude"])
+    overwrite_partitions(coverage.daily_coverage(wide), folder, ["date"])
+
+
+def sensor_coverage(spark: SparkSession, data_dir: str, as_of=REVIEW_AS_OF,
+                    spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Sensors that covered each map area over the last day, week and month, answered from
+    stored daily summaries. The last day is added to those of earlier ones, as a daily job does."""
+    folder = f"{run_folder(spark, 'coverage')}/daily"
+    yesterday, until = lookback(as_of, days=1)
+    store_coverage(points(spark, data_dir), folder, stop=yesterday)
+    store_coverage(points(spark, data_dir), folder, yesterday, until)
+    return coverage.covered(spark.read.parquet(folder), until.date(), list(spans))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """The hourly dashboard table after several scheduled runs, each of which takes in only the
+    points written since the one before."""
+    folder = run_folder(spark, "dashboard")
+    stored = points(spark, data_dir)
+    last = stored.agg(F.max("write_seq")).first()[0] or 0
+    for run in range(1, runs + 1):
+        dashboard.refresh_hourly(stored.where(F.col("write_seq") <= last * run // runs), folder)
+    return dashboard.read_hourly(spark, folder)

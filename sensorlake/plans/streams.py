@@ -19,13 +19,13 @@ from sensorlake.ml import models as ml
 from sensorlake.operators import ingest, labels
 from sensorlake.operators.features import FEATURE_COLUMNS, producer_features
 from sensorlake.operators.points import pivot_points
-from sensorlake.plans.common import messages, points
+from sensorlake.plans.common import messages, points, training
 from sensorlake.plans.training import _summary_frame, fit_all, train_models_to
 from sensorlake.schemas import DOCUMENT_COLUMNS
 from sensorlake.session import run_folder
 from sensorlake.sources.log import FILES_PER_SLICE, replay_log
 from sensorlake.sources.tables import compact_versions, overwrite_partitions
-from sensorlake.streaming import monitoring, runner, scoring, upserts, windows
+from sensorlake.streaming import alerts, monitoring, runner, scoring, upserts, windows
 
 SLICES = 10
 
@@ -246,3 +246,19 @@ def live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     runner.reopen_last_batch(spark, f"{base}/checkpoint")
     runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
     return monitoring.read_points(spark, f"{base}/points")
+
+
+def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream readings into the table of alert episodes (with a stop, a restart and a replayed
+    batch); return the episodes."""
+    base = run_folder(spark, "live_alerts")
+    source = _landing(spark, data_dir, base)
+
+    def start(**kw):
+        return alerts.start_live_alerts(spark, source, lambda: training(spark, data_dir),
+                                        f"{base}/alerts", f"{base}/checkpoint", **kw)
+
+    run_with_restart(start)
+    runner.reopen_last_batch(spark, f"{base}/checkpoint")
+    runner.drain(start(max_files_per_trigger=FILES_PER_SLICE, available_now=True))
+    return alerts.read_live_alerts(spark, f"{base}/alerts")

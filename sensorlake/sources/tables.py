@@ -13,6 +13,7 @@ from collections.abc import Callable
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
@@ -41,11 +42,22 @@ def load_id(log: DataFrame) -> str:
 def latest_version(spark: SparkSession, path: str, key: list[str], version_col: str) -> DataFrame:
     """Read a keyed table written as versions (micro-batches): for each key, the row
     of the greatest version wins."""
-    df = spark.read.parquet(path)
+    return newest_rows(spark.read.parquet(path), key, version_col)
+
+
+def newest_rows(df: DataFrame, key: list[str], version_col: str) -> DataFrame:
+    """For each key, the row of its greatest version."""
     w = Window.partitionBy(*key).orderBy(F.col(version_col).desc())
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

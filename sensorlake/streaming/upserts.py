@@ -12,6 +12,7 @@ from sensorlake.sources.log import read_message_stream
 from sensorlake.sources.tables import (VersionedTable, latest_version, overwrite_partitions,
                                        read_version)
 from sensorlake.streaming.offsets import joined_ranges, offset_ranges, unread
+from sensorlake.streaming.runner import start_batches
 
 ALERT_THRESHOLD = 80.0
 
@@ -19,16 +20,6 @@ LATEST_FIELDS = ["ts", "partition", "offset", "row_id", "temperature", "humidity
                  "status_flag", "location"]
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 # Latest reading per sensor -------------------------------------------------------------
 
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
@@ -78,7 +69,7 @@ def start_latest_reading_upsert(spark: SparkSession, source: str, table: str, ch
         latest.write(merge_latest(latest.before(batch.sparkSession, batch_id), summary), batch_id)
         offsets.write(ranges, batch_id)
 
-    return _start(stream, write_batch, checkpoint, available_now, processing_time)
+    return start_batches(stream, write_batch, checkpoint, available_now, processing_time)
 
 
 def latest_readings_view(table: DataFrame) -> DataFrame:
@@ -109,7 +100,7 @@ def start_temperature_alerts(spark: SparkSession, source: str, table: str, check
         overwrite_partitions(alerts.withColumn("batch_id", F.lit(int(batch_id))), table,
                              ["batch_id"])
 
-    return _start(stream, write_batch, checkpoint, available_now, processing_time)
+    return start_batches(stream, write_batch, checkpoint, available_now, processing_time)
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +122,7 @@ def start_points_ingest(spark: SparkSession, source: str, folder: str, checkpoin
         overwrite_partitions(pts.withColumn("batch_id", F.lit(int(batch_id))), folder,
                              ["measurement", "date", "batch_id"])
 
-    return _start(stream, write_batch, checkpoint, available_now, processing_time)
+    return start_batches(stream, write_batch, checkpoint, available_now, processing_time)
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:

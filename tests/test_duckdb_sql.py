@@ -25,10 +25,11 @@ BATCH = {
                    "anomaly_timeline", "reading_histogram", "anomaly_factors", "alert_history",
                    "anomaly_runs", "roc_curve", "hourly_rollup", "union_measurements",
                    "format_location", "wide_readings_daily", "sensor_gaps_daily",
-                   "device_health_latest", "alert_investigation", "model_drift_daily"],
+                   "device_health_latest", "alert_investigation", "model_drift_daily", "alert_incidents",
+                   "anomaly_device_health", "dashboard_refresh"],
 }
 STREAMS = ["upsert_scored_documents", "compact_documents", "restart_scoring_stream", "latest_reading_upsert",
-           "stream_temperature_alerts", "stream_points_ingest", "live_monitoring"]
+           "stream_temperature_alerts", "stream_points_ingest", "live_monitoring", "live_alerts"]
 
 CASES = [(m, n) for m, names in BATCH.items() for n in names]
 
