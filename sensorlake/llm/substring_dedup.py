@@ -123,7 +123,7 @@ def repeated_hashes(keys: pa.Table) -> pa.Table:
     parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in keys.column("hashes")]
     unique, count = np.unique(np.concatenate(parts), return_counts=True)
     repeated = unique[count > 1]
-    found = [np.unique(x[np.isin(x, repeated)]) for x in parts]
+    found = [np.unique(x[member(x, repeated)]) for x in parts]
     blocks = keys.column("block").to_pylist()
     kept = [i for i, x in enumerate(found) if len(x)]
     return pa.table({"block": pa.array([blocks[i] for i in kept], pa.int64()),
