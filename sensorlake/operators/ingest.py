@@ -78,12 +78,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     # below a generator).
     #
     # The parser stops after the first value, so the text is parsed as the first
-    # item of an array whose last item shows that nothing else came before it.
+    # item of an array that must have just one more, the mark at its end.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last wins
     framed = F.concat(F.lit("["), "raw", F.lit(f',"{_END}"]'))
     df = df.select("*", F.explode(F.array(F.try_parse_json(framed))).alias("_parsed"))
     is_object = (F.coalesce(F.try_variant_get("_parsed", "$[1]", "string") == _END, F.lit(False))
-                 & F.col("raw").rlike(r"^\s*\{"))
+                 & F.try_variant_get("_parsed", "$[2]", "variant").isNull() & F.col("raw").rlike(r"^\s*\{"))
     doc = F.when(is_object, F.col("_parsed"))
     names = [name for name, _ in READING_FIELDS]
     # Small staged projections (extract, then kind, then typed value) keep each
@@ -132,10 +132,10 @@ def parse_records(records: DataFrame) -> DataFrame:
                       .otherwise(F.array().cast("array<string>")).alias("wrong_fields"))
 
 
-def message_rejects(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: bad records with raw text, reason and the wrong fields."""
+def message_rejects(parsed: DataFrame, *more: str) -> DataFrame:
+    """Quarantine rows: bad records with raw text, reason and the wrong fields, then ``more`` columns."""
     return (parsed.where(F.col("bad"))
-            .select("partition", "offset", "broker_ts", "raw", "reason", "wrong_fields"))
+            .select("partition", "offset", "broker_ts", "raw", "reason", "wrong_fields", *more))
 
 
 def good_readings(parsed: DataFrame) -> DataFrame:

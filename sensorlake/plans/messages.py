@@ -15,7 +15,11 @@ from sensorlake.operators.points import readings_to_points
 from sensorlake.plans.common import messages
 from sensorlake.schemas import READING_COLUMNS, READING_FIELDS
 from sensorlake.session import run_folder
-from sensorlake.sources.tables import load_id, overwrite_partitions, path_exists
+from sensorlake.sources.tables import overwrite_partitions, read_or_empty, write_table
+from sensorlake.streaming import offsets
+
+# Offsets that each load of the log has brought.
+LOADED = "topic string, partition int, first long, last long, load string"
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,30 +52,30 @@ def ingest_log(log: DataFrame, readings_path: str, rejects_path: str,
     reading date, and bad records to the quarantine table. Both are also
     partitioned by ``load`` (default: a hash of the offset ranges), so replaying
     the same offsets overwrites its own output. Records that another load has
-    brought already are left out, so an overlapping replay changes nothing either."""
-    load = load or load_id(log)
-    parsed = ingest.parse_records(ingest.dedupe_records(log)).withColumn("load", F.lit(load))
-    readings = parsed.select(*READING_COLUMNS, F.to_date("ts").alias("date"), "load")
-    overwrite_partitions(not_loaded(readings, readings_path, load), readings_path, ["date", "load"])
-    rejects = ingest.message_rejects(parsed).withColumn("load", F.lit(load))
-    overwrite_partitions(not_loaded(rejects, rejects_path, load), rejects_path, ["load"])
+    brought already are left out, so an overlapping replay changes nothing either.
+
+    They are told by the ranges of offsets of each load, which a third table beside the
+    readings keeps, so stored readings are not read again. A load writes its ranges
+    last: one that failed is repeated before other loads of the same offsets."""
+    load = load or offsets.load_id(log)
+    ranges_path = f"{readings_path.rstrip('/')}-offsets"
+    others = read_or_empty(log.sparkSession, ranges_path, LOADED).where(F.col("load") != load)
+    new = offsets.unread(log, offsets.joined_ranges(others.drop("load")))
+    parsed = ingest.parse_records(ingest.dedupe_records(new))
+    number = F.lit(load).alias("load")
+    overwrite_partitions(parsed.select(*READING_COLUMNS, "topic", F.to_date("ts").alias("date"), number),
+                         readings_path, ["date", "load"])
+    overwrite_partitions(ingest.message_rejects(parsed, "topic").select("*", number), rejects_path, ["load"])
+    overwrite_partitions(offsets.offset_ranges(new).select("*", number), ranges_path, ["load"])
     return load
 
 
-def not_loaded(rows: DataFrame, path: str, load: str) -> DataFrame:
-    """``rows`` without the records that other loads have written to the table at ``path``."""
-    spark = rows.sparkSession
-    if not path_exists(spark, path):
-        return rows
-    held = spark.read.parquet(path).where(F.col("load") != load).select("partition", "offset")
-    return rows.join(held, ["partition", "offset"], "left_anti").select(rows.columns)
-
-
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log into the readings and quarantine tables; return the readings table."""
     base = run_folder(spark, "ingest")
     ingest_log(messages(spark, data_dir), f"{base}/readings", f"{base}/rejects")
-    return spark.read.parquet(f"{base}/readings").select(*READING_COLUMNS)
+    schema = parsed_log(spark, data_dir).select(*READING_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{base}/readings").select(*READING_COLUMNS)
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +178,7 @@ def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quality counts of the log, appended per day to a quality table (a rerun
     replaces the days it covers)."""
     path = f"{run_folder(spark, 'quality')}/daily"
-    overwrite_partitions(quality_report(parsed_log(spark, data_dir)), path, ["date"])
-    report = spark.read.parquet(path)
+    report = write_table(quality_report(parsed_log(spark, data_dir)), path, ["date"])
     return report.select("date", "records", "null_value", "not_json", "wrong_type",
                          "no_timestamp", "no_location", "bad_location", "late")
 
@@ -190,6 +193,5 @@ def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
     measurement and date; returns the stored points."""
     path = f"{run_folder(spark, 'points')}/points"
     pts = readings_to_points(good_readings(spark, data_dir))
-    overwrite_partitions(pts, path, ["measurement", "date"])
-    return spark.read.parquet(path).select("row_id", "measurement", "sensor_id", "time", "field",
-                                           "value", "date")
+    return write_table(pts, path, ["measurement", "date"]).select(
+        "row_id", "measurement", "sensor_id", "time", "field", "value", "date")

@@ -38,9 +38,10 @@ def read_message_stream(spark: SparkSession, folder: str | DataFrame,
 def kafka_stream_options(bootstrap_servers: str, topic: str = TOPIC,
                          starting_offsets: str = "earliest",
                          max_offsets_per_trigger: int | None = None,
-                         fail_on_data_loss: bool = False) -> dict:
+                         fail_on_data_loss: bool = True) -> dict:
     """Options for ``readStream.format("kafka")``: subscribe from the earliest offset,
-    optionally bounding each micro-batch by a number of offsets (back-pressure)."""
+    optionally bounding each micro-batch by a number of offsets (back-pressure). The stream
+    stops if the topic has lost messages it should read, unless ``fail_on_data_loss`` is off."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -86,9 +87,9 @@ def replay_log(log: DataFrame, folder: str, slices: int = 10,
     cuts = sorted(set(cuts))
     place = sum(((t >= cut).cast("int") for cut in cuts), F.lit(0))
     staged = f"{folder.rstrip('/')}-staged"
-    (log.withColumn("slice", place).hint("rebalance", "slice")
-     .write.partitionBy("slice").parquet(staged))
-    table = log.sparkSession.read.parquet(staged)
+    placed = log.withColumn("slice", place)
+    placed.hint("rebalance", "slice").write.partitionBy("slice").parquet(staged)
+    table = log.sparkSession.read.schema(placed.schema).parquet(staged)
     for number in range(len(cuts) + 1):
         (table.where(F.col("slice") == number).drop("slice").repartition(files)
          .write.mode("append").parquet(folder))

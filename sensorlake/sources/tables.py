@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,20 +28,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def load_id(log: DataFrame) -> str:
-    """A stable id for a load of the log: a hash of the (topic, partition, first and last
-    offset) ranges it covers. The summary has one row per topic partition."""
-    ranges = (log.groupBy("topic", "partition")
-              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-              .orderBy("topic", "partition").collect())
-    text = ";".join(f"{r.topic}:{r.partition}:{r.lo}-{r.hi}" for r in ranges)
-    return xxhash.xxh64_hexdigest(text.encode("utf-8"))
+def write_table(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """``overwrite_partitions``, then the whole table. One without rows has its columns too."""
+    overwrite_partitions(df, path, partition_cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def latest_version(spark: SparkSession, path: str, key: list[str], version_col: str) -> DataFrame:
+def latest_version(spark: SparkSession, path: str, key: list[str], version_col: str,
+                   schema: str | None = None) -> DataFrame:
     """Read a keyed table written as versions (micro-batches): for each key, the row
-    of the greatest version wins."""
-    return newest_rows(spark.read.parquet(path), key, version_col)
+    of the greatest version wins. With its ``schema``, a table without rows can be read too."""
+    df = read_or_empty(spark, path, schema) if schema else spark.read.parquet(path)
+    return newest_rows(df, key, version_col)
 
 
 def newest_rows(df: DataFrame, key: list[str], version_col: str) -> DataFrame:

@@ -142,5 +142,5 @@ def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
     """Features, one row per reading: that of the first batch that had it, as a record that
     comes again is late by then."""
     first = Window.partitionBy("row_id").orderBy("batch_id")
-    return (spark.read.parquet(table).withColumn("_rank", F.row_number().over(first))
+    return (spark.read.schema(f"{OUTPUT_SCHEMA}, batch_id int").parquet(table).withColumn("_rank", F.row_number().over(first))
             .where("_rank = 1").drop("_rank", "batch_id"))

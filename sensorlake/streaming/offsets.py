@@ -25,6 +25,12 @@ def offset_ranges(records: DataFrame) -> DataFrame:
                          .drop("chunk", "run"))
 
 
+def load_id(records: DataFrame) -> str:
+    """A stable id for a load of the log: a hash of the ranges of offsets it covers."""
+    mark = offset_ranges(records).agg(F.bit_xor(F.xxhash64(*PARTITION, "first", "last"))).first()[0]
+    return f"{(mark or 0) % (1 << 64):016x}"
+
+
 def joined_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges that touch or overlap become one."""
     order = Window.partitionBy(*PARTITION).orderBy("first", "last")

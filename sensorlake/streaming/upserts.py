@@ -10,7 +10,7 @@ from sensorlake.operators.ingest import dedupe_records, good_readings, parse_rec
 from sensorlake.operators.points import readings_to_points
 from sensorlake.sources.log import read_message_stream
 from sensorlake.sources.tables import (VersionedTable, latest_version, overwrite_partitions,
-                                       read_version)
+                                       read_or_empty, read_version)
 from sensorlake.streaming.offsets import joined_ranges, offset_ranges, unread
 from sensorlake.streaming.runner import start_batches
 
@@ -18,6 +18,20 @@ ALERT_THRESHOLD = 80.0
 
 LATEST_FIELDS = ["ts", "partition", "offset", "row_id", "temperature", "humidity",
                  "status_flag", "location"]
+LATEST = ("sensor_id string, latest struct<ts: timestamp, partition: int, offset: long, row_id: string, "
+          "temperature: double, humidity: double, status_flag: int, location: string>, readings long")
+ALERTS = ("row_id string, sensor_id string, ts timestamp, temperature double, location string, "
+          "arrival timestamp, batch_id int")
+POINTS = ("row_id string, sensor_id string, time timestamp, field string, value double, "
+          "measurement string, date date, batch_id int")
+
+
+def new_records(batch: DataFrame, batch_id: int, offsets: VersionedTable) -> tuple[DataFrame, DataFrame]:
+    """Records that no earlier micro-batch had, and the ranges of all offsets read by now."""
+    known, ranges = offsets.before(batch.sparkSession, batch_id), offset_ranges(batch)
+    if known is None:
+        return batch, ranges
+    return unread(batch, known), joined_ranges(known.unionByName(ranges))
 
 
 # Latest reading per sensor -------------------------------------------------------------
@@ -43,9 +57,10 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         .alias("readings"))
 
 
-def read_latest_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+def read_latest_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The newest version of the keyed table (optionally the newest before a batch id)."""
-    return read_version(spark, table, "version", before)
+    newest = read_version(spark, table, "version", before)
+    return spark.createDataFrame([], LATEST) if newest is None else newest
 
 
 def start_latest_reading_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -61,11 +76,8 @@ def start_latest_reading_upsert(spark: SparkSession, source: str, table: str, ch
     latest, offsets = VersionedTable(table), VersionedTable(f"{table.rstrip('/')}-offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = offsets.before(batch.sparkSession, batch_id)
-        ranges = offset_ranges(batch)
-        if known is not None:
-            batch, ranges = unread(batch, known), joined_ranges(known.unionByName(ranges))
-        summary = latest_per_sensor(good_readings(parse_records(dedupe_records(batch))))
+        new, ranges = new_records(batch, batch_id, offsets)
+        summary = latest_per_sensor(good_readings(parse_records(dedupe_records(new))))
         latest.write(merge_latest(latest.before(batch.sparkSession, batch_id), summary), batch_id)
         offsets.write(ranges, batch_id)
 
@@ -105,7 +117,7 @@ def start_temperature_alerts(spark: SparkSession, source: str, table: str, check
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     """Alerts, one per row_id (the latest batch's copy)."""
-    return latest_version(spark, table, ["row_id"], "batch_id").drop("batch_id")
+    return latest_version(spark, table, ["row_id"], "batch_id", ALERTS).drop("batch_id")
 
 
 # Points ---------------------------------------------------------------------------------
@@ -114,18 +126,20 @@ def start_points_ingest(spark: SparkSession, source: str, folder: str, checkpoin
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Append temperature and humidity points of good readings to the points folder,
-    partitioned by measurement and date (and the owning micro-batch)."""
+    partitioned by measurement and date (and the owning micro-batch). Records that an
+    earlier micro-batch had are left out, by the ranges of offsets kept beside the folder."""
     stream = read_message_stream(spark, source, max_files_per_trigger)
+    offsets = VersionedTable(f"{folder.rstrip('/')}-offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pts = readings_to_points(good_readings(parse_records(dedupe_records(batch))))
+        new, ranges = new_records(batch, batch_id, offsets)
+        pts = readings_to_points(good_readings(parse_records(dedupe_records(new))))
         overwrite_partitions(pts.withColumn("batch_id", F.lit(int(batch_id))), folder,
                              ["measurement", "date", "batch_id"])
+        offsets.write(ranges, batch_id)
 
     return start_batches(stream, write_batch, checkpoint, available_now, processing_time)
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The points, each (row_id, field) once: a record that came again in a later batch
-    has the same points, so whole copies are dropped."""
-    return spark.read.parquet(folder).drop("batch_id").distinct()
+    return read_or_empty(spark, folder, POINTS).drop("batch_id")

@@ -10,6 +10,9 @@ from sensorlake.operators.ingest import good_readings, parse_records
 from sensorlake.sources.log import read_message_stream
 from sensorlake.sources.tables import latest_version, overwrite_partitions
 
+WINDOWS = ("sensor_id string, window_start timestamp, window_end timestamp, n long, avg_temperature double, "
+           "min_temperature double, max_temperature double, avg_humidity double, batch_id int")
+
 
 def sliding_window_stats(readings: DataFrame, size: str = "60 seconds",
                          slide: str = "30 seconds", watermark: str | None = "10 minutes") -> DataFrame:
@@ -58,4 +61,4 @@ def start_sliding_stats(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def read_window_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_version(spark, table, ["sensor_id", "window_start"], "batch_id").drop("batch_id")
+    return latest_version(spark, table, ["sensor_id", "window_start"], "batch_id", WINDOWS).drop("batch_id")

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from sensorlake.operators.ingest import count_copies, dedupe_records, parse_records
-from sensorlake.plans.messages import encode_readings
+from sensorlake.plans import messages, streams
+from sensorlake.plans.messages import encode_readings, ingest_log
+from sensorlake.sources.log import kafka_stream_options
 from tests.builders import envelope, reading_json
 
 # Made-up log records for the test, one per case.
@@ -79,11 +81,10 @@ def test_publish_round_trip(spark):
 
 
 def test_replaying_a_load_leaves_tables_unchanged(spark, sf0001):
-    from sensorlake.plans.common import messages
-    from sensorlake.plans.messages import ingest_log
+    from sensorlake.plans.common import messages as read_log
     from sensorlake.session import run_folder
     base = run_folder(spark, "ingest-test")
-    log = messages(spark, sf0001)
+    log = read_log(spark, sf0001)
     first = ingest_log(log, f"{base}/readings", f"{base}/rejects")
     before = sorted(map(tuple, spark.read.parquet(f"{base}/readings").collect()))
     again = ingest_log(log, f"{base}/readings", f"{base}/rejects")
@@ -91,3 +92,32 @@ def test_replaying_a_load_leaves_tables_unchanged(spark, sf0001):
     assert first == again and before == after
     rejects = spark.read.parquet(f"{base}/rejects")
     assert rejects.count() == rejects.select("partition", "offset").distinct().count() > 0
+
+
+def test_loads_of_several_topics_and_without_bad_records(spark, tmp_path):
+    readings, rejects = str(tmp_path / "readings"), str(tmp_path / "rejects")
+    clean = envelope(spark, [(0, i, reading_json("s1", i, 20.0, 40.0)) for i in range(9)])
+    other = clean.where("offset < 6").withColumn("topic", F.lit("other-topic"))
+    for log in (clean.where("false"), clean, clean, other, clean.union(other)):
+        ingest_log(log, readings, rejects)
+    assert spark.read.parquet(readings).groupBy("topic").count().count() == 2
+    assert spark.read.parquet(readings).count() == 15
+
+
+def test_text_after_the_object_is_not_json(spark):
+    tails = ["", ' ,"end of record"', ',"end of record",null', ',"end of record","x"']
+    log = envelope(spark, [(0, i, reading_json("s1", 0, 1.0, 1.0) + tail) for i, tail in enumerate(tails)])
+    assert [r.bad for r in parse_records(log).orderBy("offset").collect()] == [False, True, True, True]
+
+
+def test_live_log_fails_on_lost_messages_and_starts_at_the_beginning():
+    options = kafka_stream_options("broker:9092", "readings", max_offsets_per_trigger=500)
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "readings",
+                       "startingOffsets": "earliest", "failOnDataLoss": "true", "maxOffsetsPerTrigger": "500"}
+
+
+def test_an_empty_log_gives_empty_tables(spark, tmp_path):
+    envelope(spark, []).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    for job in (messages.ingest_messages, messages.write_points, messages.message_quality_daily,
+                streams.restart_scoring_stream, streams.stream_points_ingest, streams.latest_reading_upsert):
+        assert job(spark, str(tmp_path)).count() == 0
