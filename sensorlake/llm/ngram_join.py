@@ -33,7 +33,10 @@ from sensorlake.llm.storage import stored
 from sensorlake.llm.words import WordHasher, mixed
 
 RANK_BITS = 16
-BINS = 64
+# Hash ranges in which a set's n-grams are counted: so many at least, and one for 4 to 8 n-grams.
+LEAST_BINS = 64
+# Whole sets leave a Python worker in batches of about so many n-grams.
+BATCH_GRAMS = 1 << 19
 # Ids of up to so many documents are sent to all executors (8 bytes each); more are joined.
 BROADCAST_IDS = 2_000_000
 
@@ -115,6 +118,13 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
+def range_counts(grams: np.ndarray) -> np.ndarray:
+    """N-grams by hash range. The number of ranges is a power of two that grows with the set."""
+    bins = max(LEAST_BINS, 1 << max(len(grams).bit_length() - 3, 0))
+    counts = np.bincount((grams % np.uint64(bins)).astype(np.int64), minlength=bins)
+    return np.minimum(counts, 32767).astype(np.int16)
+
+
 def prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
@@ -123,8 +133,7 @@ def prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
             for grams in shingle_sets(hasher, batch.column(1), words):
                 order = np.argsort(frequency[grams >> np.uint64(64 - RANK_BITS)], kind="stable")
                 prefix.append(grams[order[:prefix_length(len(grams), percent)]].view(np.int64))
-                counts = np.bincount(grams % np.uint64(BINS), minlength=BINS)
-                bins.append(np.minimum(counts, 32767).astype(np.int16))
+                bins.append(range_counts(grams))
                 node.append(set_hash(grams))
                 size.append(len(grams))
             yield pa.RecordBatch.from_pydict({
@@ -188,16 +197,25 @@ def cross_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFram
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose n-gram counts by hash range allow a link."""
+    """Pairs whose n-gram counts by hash range allow a link.
+
+    Sets of sizes that may link have equally many ranges, or one has twice as many. Its upper
+    half is then added to the lower one, which gives the counts of the other's ranges.
+    """
+    def like(x: str, y: str) -> Column:
+        n = F.size(y)
+        half = F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), lambda low, high: low.cast("int") + high)
+        return F.when(F.size(x) > n, half).otherwise(F.col(x).cast("array<int>"))
+
     pairs = stored(pairs, "pairs")
     asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     nodes = stored(sets.select("node", "size", "bins").join(asked, "node", "left_semi")
                    .dropDuplicates(["node"]), "bins")
     a = nodes.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("bins").alias("x"))
     b = nodes.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("bins").alias("y"))
-    most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0),
-                       lambda total, value: total + value.cast("int"))
-    full = F.array_max("x") == 32767  # a count that no longer tells
+    most = F.aggregate(F.zip_with(like("x", "y"), like("y", "x"), lambda x, y: F.least(x, y)), F.lit(0),
+                       lambda total, value: total + value)
+    full = F.greatest(F.array_max("x"), F.array_max("y")) == 32767  # a count that no longer tells
     return (pairs.join(a, "a").join(b, "b")
             .where(full | enough(most, F.col("m"), F.col("n"), percent)).select("a", "b"))
 
@@ -212,11 +230,16 @@ def verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, words: int,
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
-            grams = list(shingle_sets(hasher, batch.column(1), words))
-            yield pa.RecordBatch.from_pydict({
-                "asked": batch.column(0),
-                "node": np.array([set_hash(x) for x in grams], np.uint64).view(np.int64),
-                "grams": pa.array([x.view(np.int64) for x in grams], pa.list_(pa.int64()))})
+            held, size = [], 0
+            for row, grams in enumerate(shingle_sets(hasher, batch.column(1), words), 1):
+                held.append(grams)
+                size += len(grams)
+                if size >= BATCH_GRAMS or row == len(batch):
+                    yield pa.RecordBatch.from_pydict({
+                        "asked": batch.column(0).slice(row - len(held), len(held)),
+                        "node": np.array([set_hash(x) for x in held], np.uint64).view(np.int64),
+                        "grams": pa.array([x.view(np.int64) for x in held], pa.list_(pa.int64()))})
+                    held, size = [], 0
 
     def built(texts: DataFrame) -> DataFrame:
         return texts.mapInArrow(build, "asked long, node long, grams array<long>")

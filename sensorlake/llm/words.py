@@ -18,7 +18,7 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C13)
 WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4B)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass

@@ -85,3 +85,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).isEmpty()
     assert near_duplicate_classes(empty).isEmpty()
+
+
+def test_long_texts_with_unequal_numbers_of_hash_ranges(spark):
+    words = [f"w{i}" for i in range(5000)]
+    rows = [(1, words[:1010]), (2, words[:1050]), (3, words[:1300]), (4, words[1000:3000]), (5, words[990:1990])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
