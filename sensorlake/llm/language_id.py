@@ -8,7 +8,6 @@ with the bundle of all training texts of each language by cosine.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 CODES = 64  # letters share codes beyond a-z; code 0 is anything else
 DIMENSIONS = 1024
 CHUNK = 256
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def predict_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -112,7 +110,7 @@ def nearest_profile(names: list[str], prototypes: np.ndarray) -> Callable:
                 texts = [text or "" for text in batch.column(1).slice(at, CHUNK).to_pylist()]
                 cosines = compare(texts, codes, vectors, prototypes)
                 for text, row in zip(texts, cosines):
-                    known = bool(names) and LETTER.search(text) is not None
+                    known = bool(names) and any(map(str.isalpha, text))
                     best = int(row.argmax()) if known else 0
                     langs.append(names[best] if known else "und")
                     scores.append(min(1.0, (1 + float(row[best])) / 2) if known else 0.0)

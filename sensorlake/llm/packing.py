@@ -10,6 +10,7 @@ slides with it, which a monotone queue holds at constant cost per place.
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -24,6 +25,8 @@ from sensorlake.llm.words import WordHasher
 
 # How byte-level BPE vocabularies split text before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Longer white space than the pattern's matcher can take; the characters are those it knows as such.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 END_OF_TEXT = 0
 SENTENCE_CUT, HARD_CUT = 4, 8
 HARD_STEP = 16  # a longer sentence may be cut at every so many tokens
@@ -93,7 +96,15 @@ class Encoder:
         self.clear()
 
     def encode(self, part: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(part.decode(), allowed_special="all")
+        text, ids, at = part.decode(), [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The pattern takes white space as one piece, without the last character before a word.
+            end = space.end() - (space.end() < len(text))
+            ids += [self.encoding.encode_to_numpy(text[at:space.start()], allowed_special="all"),
+                    np.array(self.encoding._encode_single_piece(text[space.start():end]), np.uint32)]
+            at = end
+        ids.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(ids) if at else ids[0]
 
     def clear(self) -> None:
         self.known: dict[int, int] = {}

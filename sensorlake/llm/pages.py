@@ -27,7 +27,8 @@ WINDOW = 3
 NEAR_LONGEST = 0.25
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])"
     r".*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)", re.I | re.S)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp "
@@ -186,7 +187,7 @@ def page_lines(page: str) -> Iterator[tuple[str, bool]]:
 
 
 def marked_other(name: str, attributes: str | None) -> bool:
-    if not attributes or name in FRAMES:
+    if not attributes or name in FRAMES or name in INLINE:  # words of a sentence stay
         return False
     return any(OTHER.search(STATE.sub("", m[1] or m[2] or m[3] or ""))
                for m in ATTRIBUTE.finditer(attributes))

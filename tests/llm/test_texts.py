@@ -152,3 +152,17 @@ def test_top_products(spark):
         order = [i for i in np.lexsort((np.arange(1500), -scores)) if i != query][:5]
         assert got[query] == [(i, scores[i]) for i in order]
     assert top_products(frame.limit(0), frame).isEmpty()
+
+
+def test_numerals_are_no_letters(spark):
+    texts = spark.createDataFrame([(1, "½ ② Ⅷ 7"), (2, "½ cup")], "doc_id long, text string")
+    known = spark.createDataFrame([("en", "a cup of tea")], "lang string, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_language(texts, known).collect()} == {1: "und", 2: "en"}
+
+
+def test_words_in_marked_inline_elements_and_after_odd_tags_stay():
+    body = ("<p>We <a class='nav-link'>read the report</a> and <span class='search-hit'>found</span> it.</p>"
+            "<svg/><p>Second part.</p><svg-icon></svg-icon><title-card></title-card><p>Third part.</p>"
+            "<svg viewBox='0 0 9 9'><text>drawn</text></svg><p>Last part.</p>")
+    assert main_text(f"<html><body>{body}</body></html>") == (
+        "We read the report and found it. Second part. Third part. Last part.")

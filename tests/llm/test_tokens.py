@@ -6,7 +6,7 @@ import struct
 
 from tokenizers import Tokenizer
 
-from sensorlake.llm.packing import best_cuts, byte_characters, pack_sequences
+from sensorlake.llm.packing import Encoder, best_cuts, byte_characters, load_encoding, pack_sequences
 from sensorlake.llm.token_counts import WordCounts, build_automaton, count_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -72,3 +72,11 @@ def test_words_that_no_tokens_spell():
     counts = WordCounts(build_automaton(tokens))
     for word in (b"ab", b"abc", b"abcb", b"bcabcd", b"abcx", b"d", b"cab"):
         assert counts[word] == greedy(b" " + word, tokens)
+
+
+def test_long_white_space_has_the_tokens_of_one_piece():
+    with open(PATH, encoding="utf-8") as file:
+        encoder = Encoder(load_encoding(file.read()))
+    for text in (" " * 150_000 + "end", "start" + " " * 150_000, "a" + "\n" * 150_000 + " b　" + " " * 120_000 + "."):
+        assert encoder.encode(text.encode()).tolist() == encoder.encoding.encode(text, allowed_special="all")
+    assert len(encoder.encode(b" " * 2_000_000 + b"end")) > 1
