@@ -17,24 +17,28 @@ import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sensorlake.llm.storage import stored
 from sensorlake.llm.words import WordHasher
 
 K1, B = 1.2, 0.75
 ITEM_BLOCK = 64
 INDEX_ITEMS = 20_000  # items indexed and sent to the executors at a time
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\S+\s+\S+\s+\S+)")
+WHITE_SPACE = " \t\n\v\f\r"
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\S+\s+\S+\s+\S+)", re.ASCII)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None,
-               threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
+               threshold: float = 0.5, overlap: float = 0.5,
+               index_items: int = INDEX_ITEMS) -> DataFrame:
     """``<id>, <item>, score, question_overlap, answer_overlap`` for each leaked item of a document.
 
     An item's answer is in ``answer_col``, or else the last sentence of its text, if that
@@ -43,6 +47,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     answer. Of several such passages the best counts. Letters A-Z are lower-cased; null
     and empty texts and items match nothing. Repeated documents are reported each,
     repeated items once. Other columns are ignored.
+
+    Executors hold an index of about ``index_items`` items at a time. Word rarity and item
+    lengths are taken over all items, so scores don't depend on how these are split.
     """
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
     given = (items.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
@@ -52,17 +59,33 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     schema = (f"id {docs.schema[id_col].dataType.simpleString()}, item "
               f"{items.schema[item_col].dataType.simpleString()}, "
               "score double, question_overlap double, answer_overlap double")
-    parts = given.count() // INDEX_ITEMS + 1
+    given, totals = with_word_counts(given)
+    parts = totals.items // index_items + 1
     found = None
     for part in range(parts):
-        held = given.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        held = given.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).collect()
         index = docs.sparkSession.sparkContext.broadcast(
-            cloudpickle.dumps(ItemIndex(held, threshold)))
+            cloudpickle.dumps(ItemIndex(held, totals, threshold)))
         here = rows.mapInArrow(search_partition(index, threshold, overlap), schema)
         found = here if found is None else found.union(here)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
+def with_word_counts(items: DataFrame) -> tuple[DataFrame, Row]:
+    """Items that have words, each with ``holders`` (how many items hold each of its words), and
+    totals over all of them: ``items``, ``mean`` and ``longest`` number of words."""
+    text = F.translate(F.concat_ws(" ", "text", "answer"), ascii_uppercase, ascii_lowercase)
+    words = F.array_remove(F.split(text, r"[\x09-\x0D ]+"), "")
+    items = stored(items.withColumn("words", words).where("size(words) > 0")
+                   .withColumn("row", F.monotonically_increasing_id()), "benchmark_items")
+    totals = items.agg(F.count("row").alias("items"), F.avg(F.size("words")).alias("mean"),
+                       F.max(F.size("words")).alias("longest")).first()
+    held = items.select("row", F.explode(F.array_distinct("words")).alias("word"))
+    counts = held.join(held.groupBy("word").count(), "word").groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("holders"))
+    return stored(items.drop("words").join(counts, "row"), "benchmark_words"), totals
+
+
 def triples(words: list[bytes]) -> set[tuple]:
     return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
 
@@ -76,47 +99,48 @@ class Postings:
         self.targets = np.array([t for x in lists for t in x], np.int64)
         self.weights = np.array([w for x in lists for w in x.values()], np.float64)
 
-    def sums(self, passages: np.ndarray, words: np.ndarray, targets: int) -> tuple:
-        """Total weight by passage and target, as ``(passage * targets + target, total)``."""
+    def of(self, passages: np.ndarray, words: np.ndarray) -> tuple:
+        """Passage, target and weight of every posting of the passages' words."""
         sizes = self.sizes[words]
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[words] - ends + sizes, sizes) + np.arange(sizes.sum())
-        keys, inverse = np.unique(np.repeat(passages, sizes) * targets + self.targets[at],
-                                  return_inverse=True)
-        return keys, np.bincount(inverse, self.weights[at], len(keys))
+        return np.repeat(passages, sizes), self.targets[at], self.weights[at]
+
+
+def totals_by(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of weights of each."""
+    keys, inverse = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(inverse, weights, len(keys))
 
 
 class ItemIndex:
     """Inverted index of items with the highest weight of each word in each block of items."""
 
-    def __init__(self, rows: list, threshold: float):
-        self.items, self.parts, bags = [], [], []
-        for item, text, answer in rows:
-            question = text
+    def __init__(self, rows: list[Row], totals: Row, threshold: float):
+        self.items, self.parts, bags, holders = [], [], [], {}
+        for row in rows:
+            question, answer = row.text, row.answer
             if answer is None:
-                sentences = SENTENCE_END.split(text.strip())
+                sentences = SENTENCE_END.split(question.strip(WHITE_SPACE))
                 question, answer = " ".join(sentences[:-1]), sentences[-1]
                 if not question:
                     question, answer = answer, ""
             parts = [part.encode().lower().split() for part in (question, answer)]
-            if parts[0] or parts[1]:
-                self.items.append(item)
-                self.parts.append(tuple(triples(part) for part in parts))
-                bags.append(Counter(parts[0] + parts[1]))
-        n = len(bags)
-        lengths = [sum(bag.values()) for bag in bags]
-        self.longest = max(lengths, default=1)
-        mean = sum(lengths) / max(n, 1)
-        holders = Counter(word for bag in bags for word in bag)
-        rarity = {word: np.log(1 + (n - k + 0.5) / (k + 0.5)) for word, k in holders.items()}
+            self.items.append(row.item)
+            self.parts.append(tuple(triples(part) for part in parts))
+            bags.append(Counter(parts[0] + parts[1]))
+            holders.update((word.encode(), k) for word, k in row.holders.items())
+        self.longest = totals.longest or 1
+        rarity = {word: np.log(1 + (totals.items - k + 0.5) / (k + 0.5)) for word, k in holders.items()}
         self.weights = []
-        for bag, length in zip(bags, lengths):
-            raw = {w: rarity[w] * k * (K1 + 1) / (k + K1 * (1 - B + B * length / mean))
+        for bag in bags:
+            length = bag.total() / totals.mean
+            raw = {w: rarity[w] * k * (K1 + 1) / (k + K1 * (1 - B + B * length))
                    for w, k in bag.items()}
             total = sum(raw.values())
             self.weights.append({w: x / total for w, x in raw.items()})
-        self.rest = self.leave_out_frequent(holders, threshold / 2)
-        self.blocks = n // ITEM_BLOCK + 1
+        self.rest = self.leave_out_frequent(Counter(holders), threshold / 2)
+        self.blocks = len(bags) // ITEM_BLOCK + 1
         self.block_rest = np.array([self.rest[i * ITEM_BLOCK:(i + 1) * ITEM_BLOCK].max(initial=0)
                                     for i in range(self.blocks)])
         self.build_postings()
@@ -155,10 +179,13 @@ class ItemIndex:
 
     def candidates(self, passages: np.ndarray, words: np.ndarray, threshold: float) -> Iterator:
         """``(passage, item)`` pairs that may reach the threshold."""
-        keys, most = self.by_block.sums(passages, words, self.blocks)
+        passage, block, weight = self.by_block.of(passages, words)
+        keys, most = totals_by(passage * self.blocks + block, weight)
         keys = keys[most + self.block_rest[keys % self.blocks] >= threshold - 1e-9]
         near = np.isin(passages, keys // self.blocks)
-        pairs, total = self.by_item.sums(passages[near], words[near], len(self.items))
+        passage, item, weight = self.by_item.of(passages[near], words[near])
+        within = np.isin(passage * self.blocks + item // ITEM_BLOCK, keys)
+        pairs, total = totals_by((passage * len(self.items) + item)[within], weight[within])
         item = pairs % len(self.items)
         enough = total + self.rest[item] >= threshold - 1e-9
         return zip((pairs[enough] // len(self.items)).tolist(), item[enough].tolist())

@@ -64,9 +64,14 @@ def test_leaks(spark):
     docs += [(100 + i, f"{noise[i]} {items[i * 7][1].upper()} {noise[i + 1]}", "a") for i in range(10)]
     docs += [(200, items[3][1], "a"), (201, None, "a"), (202, "", "a")]
     docs += [(203, noise[0] + " " + " ".join(items[5][1].split()[:10]), "a")]
-    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string, item string"),
-                       spark.createDataFrame(items, "item_id long, text string, id long"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100 + i, i * 7) for i in range(10)} | {(200, 3)}
+    docs = spark.createDataFrame(docs, "doc_id long, text string, item string")
+    items = spark.createDataFrame(items, "item_id long, text string, id long")
+    found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, items).collect()}
+    assert set(found) == {(100 + i, i * 7) for i in range(10)} | {(200, 3)}
+    split = {(r.doc_id, r.item_id): r for r in find_leaks(docs, items, index_items=20).collect()}
+    assert set(split) == set(found)
+    assert all(abs(split[pair].score - row.score) < 1e-9 for pair, row in found.items())
+    assert not find_leaks(docs, items.limit(0)).collect() and not find_leaks(docs.limit(0), items).collect()
 
 
 def test_language(spark):
