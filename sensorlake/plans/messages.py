@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.geo import parse_location as _parse_location
 from sensorlake.functions.scores import (ANOMALY_MULTIPLIER, HUMIDITY_MULTIPLIER,
                                          STATUS_MULTIPLIER, placeholder_unit)
-from sensorlake.operators import ingest, quality
+from sensorlake.operators import ingest, quality, registry
 from sensorlake.operators.features import (COMPUTED_FEATURES, FEATURE_COLUMNS,
                                            producer_features)
 from sensorlake.operators.points import readings_to_points
@@ -183,6 +183,11 @@ def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                          "no_timestamp", "no_location", "bad_location", "late")
 
 
+def sensor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices behind the log; ids that differ only in case or outer spaces are one device."""
+    return registry.sensor_registry(good_readings(spark, data_dir))
+
+
 def active_sensors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and approximate distinct sensors per UTC day."""
     return quality.active_sensors_daily(good_readings(spark, data_dir))

@@ -1,18 +1,23 @@
-"""Care of the saved models: choosing their settings, and refreshing them from newer readings."""
+"""Care of the saved models: choosing their settings, refreshing them from newer readings and
+watching for drift; and a model that warns ahead."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.ml import models as ml
 from sensorlake.operators import labels
+from sensorlake.operators.drift import distribution_drift
+from sensorlake.operators.features import runs_hot_soon
 from sensorlake.operators.points import ts_lit
-from sensorlake.plans.messages import compute_features as _compute_features
+from sensorlake.plans.common import training
+from sensorlake.plans.messages import compute_features as _compute_features, parsed_log
 from sensorlake.plans.training import labelled_training, train_models_to
-from sensorlake.schemas import TRAINING_COLUMNS
+from sensorlake.schemas import MEASURES, TRAINING_COLUMNS
 from sensorlake.session import run_folder
 
 
@@ -140,3 +145,40 @@ def refresh_models(spark: SparkSession, data_dir: str, since: str = NEWEST_WEEK)
     return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, "
                                        "metric string, current_value double, new_value double, "
                                        "promoted boolean")
+
+
+WARNING = replace(ml.STATUS, label="will_run_hot")
+
+
+def warn_ahead(past: DataFrame, newest: DataFrame, model_path: str) -> DataFrame:
+    """Add ``warning``, the probability that a sensor will run hot, to ``newest``, by a model
+    fitted on ``past`` and saved. If the past has one label only, that is the warning and
+    there is no model; without past readings it is null."""
+    found = past.agg(F.min(WARNING.label).alias("a"), F.max(WARNING.label).alias("z")).first()
+    if found.a == found.z:
+        return newest.withColumn("warning", F.lit(found.a).cast("double"))
+    model = ml.fit(WARNING, past)
+    ml.save(model, model_path)
+    chances = vector_to_array(model.stages[-1].getProbabilityCol())
+    return ml.predict(model, newest).withColumn("warning", chances[1])
+
+
+def early_warning(spark: SparkSession, data_dir: str, since: str = NEWEST_WEEK,
+                  within_seconds: int = 600) -> DataFrame:
+    """Warn of sensors that will run hot within ten minutes: fitted on readings whose ten minutes
+    end before ``since``, applied to those from then on, with what really came."""
+    base = run_folder(spark, "early_warning")
+    labelled = runs_hot_soon(_compute_features(spark, data_dir), within_seconds)
+    labelled.write.parquet(f"{base}/readings")
+    rows = spark.read.schema(labelled.schema).parquet(f"{base}/readings")
+    judged = F.timestamp_seconds(F.unix_millis("ts") / 1000 + within_seconds)
+    warned = warn_ahead(rows.where(judged < ts_lit(since)), rows.where(F.col("ts") >= ts_lit(since)),
+                        f"{base}/model")
+    return warned.select("row_id", "sensor_id", "ts", "will_run_hot", "warning")
+
+
+def training_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distance of the readings sent for scoring from the training data, per feature."""
+    live = parsed_log(spark, data_dir).where("not bad and ts is not null")
+    return distribution_drift(live.select(F.to_date("ts").alias("date"), *MEASURES),
+                              training(spark, data_dir), MEASURES)

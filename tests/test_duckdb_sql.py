@@ -18,7 +18,8 @@ BATCH = {
                  "dedupe_replayed_records", "offset_ranges", "parse_location",
                  "placeholder_scores", "compute_features", "global_features",
                  "flag_late_readings", "throughput_per_minute", "message_quality_daily",
-                 "write_points", "feature_skew_daily"],
+                 "write_points", "feature_skew_daily", "sensor_registry"],
+    "model_care": ["training_drift_daily"],
     "training": ["global_stats", "anomaly_label", "sigma_label", "export_training_csv",
                  "read_training_csv", "assemble_features"],
     "monitoring": ["threshold_status", "geo_grid", "anomaly_severity", "actual_vs_predicted",
@@ -56,7 +57,7 @@ def test_streams_match_duckdb_sql(spark, sf0001, name):
 
 def test_every_statement_has_a_job():
     from sensorlake.plans import duckdb_sql_names
-    helpers = {"parsed_messages", "placeholder_documents", "backfill_features"}
+    helpers = {"parsed_messages", "placeholder_documents", "backfill_features", "runs_hot_soon"}
     known = {n for _, n in CASES} | set(STREAMS) | helpers
     assert set(duckdb_sql_names()) <= known
 
@@ -70,3 +71,15 @@ def test_backfill_features_match_duckdb(spark, request, folder):
         "sensor_id", "time", "hour_of_day", "day_of_week", "temp_change_rate",
         "humidity_change_rate", "avg_temp_last_5min")
     assert_same(got, duckdb_sql("backfill_features"), path)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_warnings_come_with_what_happened(spark, request, folder):
+    """Warnings are model output, but the readings and what came after them are fixed."""
+    from sensorlake.plans.model_care import early_warning
+    path = request.getfixturevalue(folder)
+    got = early_warning(spark, path).persist()
+    assert_same(got.drop("warning"), duckdb_sql("runs_hot_soon"), path)
+    means = {r.will_run_hot: r.warning for r in got.groupBy("will_run_hot").agg({"warning": "avg"})
+             .toDF("will_run_hot", "warning").collect()}
+    assert len(means) < 2 or means[1] > means[0]
