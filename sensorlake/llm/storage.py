@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import run_folder, table_path
 
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of about 4 MB, unless the session sets a size.
+
+    The executor and its workers hold whole batches, and keep the memory for later tasks.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back.
 
