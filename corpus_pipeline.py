@@ -15,12 +15,13 @@ from sensorlake.llm.ngram_join import near_duplicate_classes
 from sensorlake.llm.packing import pack_sequences
 from sensorlake.llm.pseudonyms import pseudonymize
 from sensorlake.llm.selection import without
-from sensorlake.llm.storage import stored, table
+from sensorlake.llm.storage import small_batches, stored, table
 from sensorlake.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
+    small_batches(spark)
     scores = score_toxicity(docs, table(spark, data_dir, "labels"))
     return without(docs, scores.where(F.col("score") >= TOXIC_FROM))
 
@@ -30,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Near-duplicates share 80 percent of their five-word n-grams.
     """
+    small_batches(spark)
     classes = stored(near_duplicate_classes(docs, words=5, percent=80), "classes")
     first = without(docs, classes.where("doc_id <> component_id"))
     repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
