@@ -125,10 +125,6 @@ def metric(spec: ModelSpec, scored: DataFrame) -> float:
                                metricName="rmse").evaluate(scored)
 
 
-def probability_array(col: str) -> F.Column:
-    return vector_to_array(F.col(col))
-
-
 def score_frame(models: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
     """Chain the three models on ``df`` (no joins): adds status_prediction,
     anomaly_prediction (0/1 class), anomaly_probability (class 1) and

@@ -21,11 +21,6 @@ def offset_ranges(log: DataFrame) -> DataFrame:
                       .alias("missing"), "first_ts", "last_ts")
 
 
-def with_coordinates(readings: DataFrame) -> DataFrame:
-    lat, lon = parse_location("location")
-    return readings.withColumn("latitude", lat).withColumn("longitude", lon)
-
-
 def ingestion_latency(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Delay from reading time to broker arrival per arrival hour: exact count and max,
     approximate p50/p95/p99 (``percentile_approx`` sketches merge map-side, so a
