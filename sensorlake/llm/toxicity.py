@@ -34,7 +34,7 @@ DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€]+[^\W\d_]|[0-9@$!|+€][^\W\d_]|([
                        r"|(?<![^\W\d_])[^\W\d_](?:[.\-_*/][^\W\d_]){2,}(?![^\W\d_])")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 OTHER_WORD = 8.0  # what a word that is not common costs besides its letters
 
 
@@ -220,14 +220,14 @@ def evidence(weights: dict[str, float], model: np.ndarray, common: dict[str, flo
         restorer, known = Restorer(model, common), {}
         begins = {f.lstrip("=")[:STEMS[0]] for f in weights}
 
-        def weights_of(part: str) -> list[float]:
+        def weights_of(part: str) -> tuple[float, ...]:
             """The strongest sign, or the two strongest words of letters spaced out."""
             word = part.strip(".,").lower()
             if word.isalpha() and word[:STEMS[0]] not in begins and not REPEATED.search(word):
-                return []
+                return ()
             found = sorted((max(weights.get(f, 0.0) for f in features(word))
                             for word in restorer.words(part)), reverse=True)
-            return [value for value in found[:2 if " " in part else 1] if value]
+            return tuple(value for value in found[:2 if " " in part else 1] if value)
 
         def strongest(text: str) -> float:
             first = second = 0.0
