@@ -217,7 +217,7 @@ def stream_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Producer features maintained per sensor in a stream with keyed state (with a stop
+    """Producer features maintained per sensor in a stream (with a stop
     and restart); late readings are flagged and get null features."""
     from sensorlake.streaming import features as stream_feats
     base = run_folder(spark, "stream_features")

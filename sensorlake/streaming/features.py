@@ -1,146 +1,96 @@
 """Producer features maintained incrementally in a stream.
 
-Per sensor, keyed state holds the last reading (its order key and two-decimal
-measures in hundredths) and the readings of the trailing 5 minutes. Each
-micro-batch of a sensor is sorted by (ts, partition, offset) and computed with
-numpy against that state: change rates by difference with the previous
-reading, the trailing mean by prefix sums over buffer + batch. A reading older
-than the last one already emitted is flagged ``late``, gets null features and
-leaves the state untouched. For input ordered across micro-batches (rows of
-one millisecond in one batch) the result equals ``operators.features``.
+A table beside the features keeps the recent readings of each sensor: its last one and
+those of the trailing 5 minutes before it. A micro-batch is put behind them, and the
+features of both are computed as in batch jobs, cut by sensor and time slice, so no
+task holds all readings of a busy sensor. A reading older than the last one already
+seen is flagged ``late``, gets null features and changes no later ones. For input
+ordered across micro-batches (rows of one millisecond in one batch) the result equals
+``operators.features``.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorlake.operators.features import FIVE_MINUTES_MS, STATUS_THRESHOLD
-from sensorlake.operators.ingest import good_readings, parse_records
+from sensorlake.functions.time import day_of_week, hour_of_day
+from sensorlake.operators.features import FIVE_MINUTES_MS, producer_features, status_flag
+from sensorlake.operators.ingest import dedupe_records, good_readings, parse_records
 from sensorlake.sources.log import read_message_stream
-from sensorlake.sources.tables import overwrite_partitions
-
-OUTPUT_SCHEMA = ("row_id string, sensor_id string, ts timestamp, temperature double, "
-                 "humidity double, hour_of_day int, day_of_week int, temp_change_rate double, "
-                 "humidity_change_rate double, avg_temp_last_5min double, status_flag int, "
-                 "late boolean")
-STATE_SCHEMA = ("last_ms long, last_partition long, last_offset long, last_t long, last_h long, "
-                "buf_ms array<long>, buf_t array<long>")
-
-INPUT_COLUMNS = ["row_id", "sensor_id", "ts", "temperature", "humidity", "partition", "offset"]
-
-
-def _round_half_away(total: np.ndarray, n: np.ndarray) -> np.ndarray:
-    q = (2 * np.abs(total) + n) // (2 * n)
-    return np.sign(total) * q / 100.0
-
-
-def update_features(key, batches: Iterator[pd.DataFrame], state: GroupState,
-                    frame_ms: int = FIVE_MINUTES_MS,
-                    threshold: float = STATUS_THRESHOLD) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState`` (one sensor, one micro-batch)."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf["_ms"] = (pd.to_datetime(pdf["ts"], utc=True).astype("int64") // 1_000_000).astype("int64")
-    pdf["_t"] = np.round(pdf["temperature"].to_numpy() * 100).astype("int64")
-    pdf["_h"] = np.round(pdf["humidity"].to_numpy() * 100).astype("int64")
-    order = ["_ms", "partition", "offset"]
-    pdf = pdf.drop_duplicates(order).sort_values(order, kind="mergesort").reset_index(drop=True)
-
-    if state.exists:
-        last_ms, last_p, last_o, last_t, last_h, buf_ms, buf_t = state.get
-        buf_ms = np.asarray(buf_ms, dtype="int64")
-        buf_t = np.asarray(buf_t, dtype="int64")
-        places = zip(pdf["_ms"], pdf["partition"], pdf["offset"])
-        late = np.array([k <= (last_ms, last_p, last_o) for k in places], dtype=bool)
-    else:
-        last_t = last_h = None
-        buf_ms = np.zeros(0, dtype="int64")
-        buf_t = np.zeros(0, dtype="int64")
-        late = np.zeros(len(pdf), dtype=bool)
-
-    on_time = pdf[~late]
-    ms = on_time["_ms"].to_numpy()
-    t = on_time["_t"].to_numpy()
-    h = on_time["_h"].to_numpy()
-    prev_t = np.concatenate([[last_t if last_t is not None else 0], t[:-1]]) if len(t) else t
-    prev_h = np.concatenate([[last_h if last_h is not None else 0], h[:-1]]) if len(h) else h
-    d_t = (t - prev_t) / 100.0
-    d_h = (h - prev_h) / 100.0
-    if last_t is None and len(t):
-        d_t[0] = 0.0
-        d_h[0] = 0.0
-    all_ms = np.concatenate([buf_ms, ms])
-    all_t = np.concatenate([buf_t, t])
-    prefix = np.concatenate([[0], np.cumsum(all_t)])
-    lo = np.searchsorted(all_ms, ms - frame_ms, side="left")
-    hi = np.searchsorted(all_ms, ms, side="right")
-    mean = _round_half_away(prefix[hi] - prefix[lo], hi - lo) if len(ms) else np.zeros(0)
-
-    out = pdf[INPUT_COLUMNS].copy()
-    when = pd.to_datetime(pdf["ts"], utc=True)
-    out["hour_of_day"] = when.dt.hour.astype("int32")
-    out["day_of_week"] = ((when.dt.dayofweek + 1) % 7).astype("int32")
-    for col in ("temp_change_rate", "humidity_change_rate", "avg_temp_last_5min"):
-        out[col] = np.nan
-    out.loc[~late, "temp_change_rate"] = d_t
-    out.loc[~late, "humidity_change_rate"] = d_h
-    out.loc[~late, "avg_temp_last_5min"] = mean
-    out["status_flag"] = (pdf["temperature"] > threshold).astype("int32")
-    out["late"] = late
-
-    if len(ms):
-        keep = all_ms >= ms[-1] - frame_ms
-        last = on_time.iloc[-1]
-        state.update((int(last["_ms"]), int(last["partition"]), int(last["offset"]),
-                      int(last["_t"]), int(last["_h"]), all_ms[keep].tolist(),
-                      all_t[keep].tolist()))
-    yield out.drop(columns=["partition", "offset"])
-
-
-def stream_features(readings: DataFrame) -> DataFrame:
-    """Incremental per-sensor features of a (streaming) frame of good readings.
-
-    The state function is shipped to Python workers by value, so they need no
-    installed copy of this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (readings.select(*INPUT_COLUMNS)
-            .groupBy("sensor_id")
-            .applyInPandasWithState(update_features, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+from sensorlake.sources.tables import VersionedTable, overwrite_partitions
+from sensorlake.streaming.runner import start_batches
+
+FEATURES = ("row_id string, sensor_id string, ts timestamp, temperature double, "
+            "humidity double, hour_of_day int, day_of_week int, temp_change_rate double, "
+            "humidity_change_rate double, avg_temp_last_5min double, status_flag int, "
+            "late boolean")
+RECENT = ("row_id string, sensor_id string, ts timestamp, temperature double, humidity double, "
+          "partition int, offset long")
+RECENT_COLUMNS = ["row_id", "sensor_id", "ts", "temperature", "humidity", "partition", "offset"]
+ORDER = ["ts", "partition", "offset"]
+
+
+def last_places(readings: DataFrame) -> DataFrame:
+    """The place in order of each sensor's last reading."""
+    return readings.groupBy("sensor_id").agg(F.max(F.struct(*ORDER)).alias("_last"))
+
+
+def mark_late(readings: DataFrame, recent: DataFrame) -> DataFrame:
+    """Add ``late``: whether the sensor has a recent reading at the same place in order or after it."""
+    late = F.coalesce(F.struct(*ORDER) <= F.col("_last"), F.lit(False))
+    return readings.join(last_places(recent), "sensor_id", "left").withColumn("late", late).drop("_last")
+
+
+def continued_features(marked: DataFrame, recent: DataFrame) -> DataFrame:
+    """Features of new readings that continue the recent ones."""
+    on_time = marked.where("not late").drop("late").withColumn("_new", F.lit(True))
+    known = recent.withColumn("_new", F.lit(False))
+    fresh = producer_features(on_time.unionByName(known), ["sensor_id"]).where("_new")
+    nothing = F.lit(None).cast("double")
+    late = marked.where("late").select(
+        "*", hour_of_day(F.col("ts")).alias("hour_of_day"), day_of_week(F.col("ts")).alias("day_of_week"),
+        nothing.alias("temp_change_rate"), nothing.alias("humidity_change_rate"),
+        nothing.alias("avg_temp_last_5min"), status_flag("temperature").alias("status_flag"))
+    return (fresh.drop("_new").withColumn("late", F.lit(False)).unionByName(late)
+            .drop("partition", "offset"))
+
+
+def still_recent(marked: DataFrame, recent: DataFrame, frame_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """Readings that features of later ones may need."""
+    rows = recent.unionByName(marked.where("not late").drop("late"))
+    age = F.unix_millis("_last.ts") - F.unix_millis("ts")
+    return rows.join(last_places(rows), "sensor_id").where(age <= frame_ms).select(*RECENT_COLUMNS)
 
 
 def start_stream_features(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the feature table; each micro-batch owns its ``batch_id`` partition."""
+    """Maintain the feature table; each micro-batch owns its ``batch_id`` partition and its
+    version of the recent readings, so a repeated batch gives the same rows."""
     stream = read_message_stream(spark, source, max_files_per_trigger)
-    feats = stream_features(good_readings(parse_records(stream)))
+    kept = VersionedTable(f"{table.rstrip('/')}-recent")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(int(batch_id))), table,
-                             ["batch_id"])
+        recent = kept.before(batch.sparkSession, batch_id)
+        if recent is None:
+            recent = batch.sparkSession.createDataFrame([], RECENT)
+        readings = good_readings(parse_records(dedupe_records(batch))).select(*RECENT_COLUMNS)
+        marked = mark_late(readings, recent).persist()
+        try:
+            overwrite_partitions(continued_features(marked, recent).withColumn(
+                "batch_id", F.lit(int(batch_id))), table, ["batch_id"])
+            kept.write(still_recent(marked, recent), batch_id)
+        finally:
+            marked.unpersist()
 
-    writer = feats.writeStream.outputMode("append").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(stream, write_batch, checkpoint, available_now, processing_time)
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
     """Features, one row per reading: that of the first batch that had it, as a record that
     comes again is late by then."""
     first = Window.partitionBy("row_id").orderBy("batch_id")
-    return (spark.read.schema(f"{OUTPUT_SCHEMA}, batch_id int").parquet(table).withColumn("_rank", F.row_number().over(first))
-            .where("_rank = 1").drop("_rank", "batch_id"))
+    return (spark.read.schema(f"{FEATURES}, batch_id int").parquet(table)
+            .withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank", "batch_id"))
