@@ -78,7 +78,7 @@ def flag_late_readings(readings: DataFrame, slice_seconds: int = 900) -> DataFra
     per_tick = per_tick.withColumn("_before", F.max("_tick_max").over(before))
     per_tick = carry_max(per_tick, ["sensor_id"], F.col("_tick_max"), "_seed")
     per_tick = per_tick.select(*tick, F.greatest("_before", "_seed").alias("_earlier_ticks"))
-    df = df.join(per_tick, tick, "left")
+    df = df.join(per_tick.hint("merge"), tick, "left")
     prior = F.greatest("_within_tick", "_earlier_ticks")
     late = F.coalesce(F.col("ts") < prior, F.lit(False))
     return df.select(

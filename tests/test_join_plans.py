@@ -31,3 +31,7 @@ def test_parsed_readings_are_not_taken_for_a_small_table(spark, log_dir):
 
 def test_compute_features_broadcasts_nothing(spark, log_dir):
     assert "BroadcastExchange" not in plan(messages.compute_features(spark, log_dir))
+
+
+def test_lateness_broadcasts_nothing(spark, log_dir):
+    assert "BroadcastExchange" not in plan(messages.flag_late_readings(spark, log_dir))
