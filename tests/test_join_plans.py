@@ -2,6 +2,7 @@
 
 import pytest
 
+from sensorlake.operators.features import runs_hot_soon
 from sensorlake.plans import messages
 from tests.builders import envelope, reading_json
 
@@ -35,3 +36,7 @@ def test_compute_features_broadcasts_nothing(spark, log_dir):
 
 def test_lateness_broadcasts_nothing(spark, log_dir):
     assert "BroadcastExchange" not in plan(messages.flag_late_readings(spark, log_dir))
+
+
+def test_early_warning_labels_broadcast_nothing(spark, log_dir):
+    assert "BroadcastExchange" not in plan(runs_hot_soon(messages.compute_features(spark, log_dir)))
