@@ -78,13 +78,19 @@ def restart_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_documents(spark, table).select(*DOCUMENT_COLUMNS)
 
 
+def with_last_offset(parsed: DataFrame) -> DataFrame:
+    """Add ``_top``, the largest offset of the partition: one row each, so that table is sent to
+    the readings, which stay where they are."""
+    top = parsed.groupBy("partition").agg(F.max("offset").alias("_top"))
+    return parsed.join(F.broadcast(top), "partition")
+
+
 def merge_document_batches(spark: SparkSession, data_dir: str, table: str) -> None:
     """Write a first batch of placeholder-scored documents (offsets below 60 % of their
     partition's largest), then merge an overlapping second batch (from 40 %) by
     row_id, twice, to show the merge is idempotent."""
     parsed = ingest.parse_records(ingest.dedupe_records(messages(spark, data_dir)))
-    top = parsed.groupBy("partition").agg(F.max("offset").alias("_top"))
-    keyed = scoring.placeholder_predictions(parsed.join(top, "partition"))
+    keyed = scoring.placeholder_predictions(with_last_offset(parsed))
     first = keyed.where(F.col("offset") < F.col("_top") * 0.6)
     second = keyed.where(F.col("offset") >= F.col("_top") * 0.4)
     scoring.write_documents(scoring.to_documents(first), table, 1)

@@ -3,7 +3,7 @@
 import pytest
 
 from sensorlake.operators.features import runs_hot_soon
-from sensorlake.plans import messages
+from sensorlake.plans import messages, streams
 from tests.builders import envelope, reading_json
 
 
@@ -40,3 +40,14 @@ def test_lateness_broadcasts_nothing(spark, log_dir):
 
 def test_early_warning_labels_broadcast_nothing(spark, log_dir):
     assert "BroadcastExchange" not in plan(runs_hot_soon(messages.compute_features(spark, log_dir)))
+
+
+def test_last_offsets_are_sent_to_the_readings(spark, log_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        joined = plan(streams.with_last_offset(messages.parsed_log(spark, log_dir)))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BuildRight" in joined and "SortMergeJoin" not in joined
