@@ -117,6 +117,14 @@ def compact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         *DOCUMENT_COLUMNS, F.col("batch_id").cast("int"))
 
 
+def with_predictions(readings: DataFrame, *predictions: DataFrame) -> DataFrame:
+    """Readings with separately made predictions, by row_id. Both are as long as the log, so
+    they are joined by sorting."""
+    for made in predictions:
+        readings = readings.join(made.hint("merge"), "row_id", "inner")
+    return readings
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score readings with each saved model separately, then join the three prediction
     sets back onto the readings by row_id (inner joins, each row exactly once)."""
@@ -129,7 +137,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                          ("humidity", "humidity_prediction")):
         model = ml.load(f"{model_dir}/{name}")
         preds = ml.predict(model, readings).select("row_id", F.col("prediction").alias(column))
-        out = out.join(preds, "row_id", "inner")
+        out = with_predictions(out, preds)
     return out
 
 

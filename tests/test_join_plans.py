@@ -51,3 +51,10 @@ def test_last_offsets_are_sent_to_the_readings(spark, log_dir):
     finally:
         spark.conf.set(threshold, before)
     assert "BuildRight" in joined and "SortMergeJoin" not in joined
+
+
+def test_predictions_are_joined_by_sorting(spark, log_dir):
+    parsed = messages.parsed_log(spark, log_dir)
+    scores = messages.placeholder_scores_frame(parsed).select("row_id", "status_prediction")
+    joined = streams.with_predictions(parsed.select("row_id", "sensor_id"), scores)
+    assert joined.count() == 40 and "BroadcastExchange" not in plan(joined)
