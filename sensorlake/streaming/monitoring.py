@@ -19,7 +19,7 @@ from sensorlake.streaming.scoring import (load_models_or_placeholder, score_read
                                           write_documents)
 
 ARRIVAL = ("broker_ts", "partition", "offset")
-POINT_KEY = ("measurement", "sensor_id", "time", "field", "date")
+POINT_KEY = ("measurement", "sensor_id", "time", "date")
 
 DocumentSink = Callable[[DataFrame, int], None]
 
@@ -58,8 +58,9 @@ def start_live_monitoring(spark: SparkSession, source: str | DataFrame, points:
         number = F.lit(int(batch_id))
         try:
             write_documents(to_documents(scored), batch_id)
+            # A batch covers few dates, so its points need not be moved to get few files.
             overwrite_partitions(scored_points(good_readings(scored)).withColumn("batch_id", number),
-                                 points, ["measurement", "date", "batch_id"])
+                                 points, ["measurement", "date", "batch_id"], gather=False)
             overwrite_partitions(message_rejects(scored).withColumn("batch_id", number),
                                  rejects, ["batch_id"])
         finally:
@@ -74,7 +75,15 @@ def start_live_monitoring(spark: SparkSession, source: str | DataFrame, points:
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The points, one per sensor, time and field: the one that arrived last wins."""
-    newest = F.max_by(F.struct("row_id", "value"), F.struct(*ARRIVAL)).alias("newest")
-    return spark.read.parquet(folder).groupBy(*POINT_KEY).agg(newest).select(
-        "newest.row_id", "measurement", "sensor_id", "time", "field", "newest.value", "date")
+    """The points, one per sensor, time and field: the one that arrived last wins.
+
+    All fields of a sensor and time are compared in one row, so a reading is moved once, not
+    once for each of its points.
+    """
+    arrived = F.struct(*ARRIVAL, "row_id", "value")
+    newest = [F.max(F.when(F.col("field") == name, arrived)).alias(name) for name in READING_POINT_FIELDS]
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("newest"))
+                       for name in READING_POINT_FIELDS])
+    return (spark.read.parquet(folder).groupBy(*POINT_KEY).agg(*newest)
+            .select(*POINT_KEY, F.inline(fields)).where("newest is not null")
+            .select("newest.row_id", "measurement", "sensor_id", "time", "field", "newest.value", "date"))
