@@ -43,7 +43,7 @@ def refresh_hourly(points: DataFrame, folder: str, threshold: float = 0.8) -> bo
               .groupBy("measurement", "sensor_id", "time", "field", "date")
               .agg(F.max_by("value", "write_seq").alias("value"), F.max("write_seq").alias("write_seq")))
     run = F.lit(number).cast("long")
-    overwrite_partitions(merged.withColumn("run", run), f"{folder}/points", ["date", "run"])
+    overwrite_partitions(merged.withColumn("run", run), f"{folder}/points", ["date", "run"], gather=False)
     written = spark.read.schema(POINTS).parquet(f"{folder}/points").where(F.col("run") == number)
     overwrite_partitions(hourly_rows(written, threshold).withColumn("run", run), f"{folder}/hourly",
                          ["date", "run"])

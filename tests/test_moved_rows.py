@@ -2,7 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from sensorlake.operators import dashboard
+from sensorlake.plans.common import points
+from sensorlake.sources import tables
 from sensorlake.streaming import monitoring
+from tests.compare import spark_rows
 from tests.test_join_plans import plan
 
 
@@ -24,3 +28,16 @@ def test_newest_points_are_found_by_sensor_and_time(spark, tmp_path):
         ("humidity", "a_0_2", 50.0), ("latitude", "a_0_1", 5.0), ("temperature", "a_0_2", 21.0)]
     moved = [line for line in plan(newest).splitlines() if "hashpartitioning" in line]
     assert moved and not any("field" in line.split("hashpartitioning(")[1].split(")")[0] for line in moved)
+
+
+def test_refreshed_points_are_written_where_they_are(spark, sf0001, tmp_path, monkeypatch):
+    gathered = {}
+
+    def write(df, path, partition_cols, gather=True):
+        gathered[path.rsplit("/", 1)[1]] = gather
+        tables.overwrite_partitions(df, path, partition_cols, gather=gather)
+
+    monkeypatch.setattr(dashboard, "overwrite_partitions", write)
+    dashboard.refresh_hourly(points(spark, sf0001), str(tmp_path / "steps"))
+    assert gathered == {"points": False, "hourly": True, "runs": True}
+    assert spark_rows(dashboard.read_hourly(spark, str(tmp_path / "steps")))
