@@ -58,3 +58,8 @@ def test_predictions_are_joined_by_sorting(spark, log_dir):
     scores = messages.placeholder_scores_frame(parsed).select("row_id", "status_prediction")
     joined = streams.with_predictions(parsed.select("row_id", "sensor_id"), scores)
     assert joined.count() == 40 and "BroadcastExchange" not in plan(joined)
+
+
+def test_all_jobs_on_features_and_lateness_broadcast_nothing(spark, log_dir):
+    for job in (messages.global_features, messages.feature_skew_daily):
+        assert "BroadcastExchange" not in plan(job(spark, log_dir))
