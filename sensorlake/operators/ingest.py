@@ -22,6 +22,17 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _END = "end of record"
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
+# JSON texts that read the same by any parser: no escapes, no letters beyond ASCII, no negative zero and
+# no numbers so long that their last digits or their type could differ.
+_PLAIN_VALUE = {"string": r'"[ !#-\[\]-~]*+"', "integer": r"-?(?:0|[1-9]\d{0,17})",
+                "number": r"(?!-0(?:\.0+)?[,}])-?(?:0|[1-9]\d{0,8})(?:\.\d{1,6})?"}
+
+
+def _plain_object() -> str:
+    """Pattern of an object that has nothing but reading fields, each of the right type."""
+    field = "|".join(f'"{name}":{_PLAIN_VALUE[kind]}' for name, kind in READING_FIELDS)
+    return rf"\A\{{(?:{field})(?:,(?:{field})){{0,{len(READING_FIELDS) - 1}}}\}}\z"
+
 
 def decode_envelope(log: DataFrame) -> DataFrame:
     """Raw records as text: UTF-8 key and value, no other change."""
@@ -81,34 +92,40 @@ def parse_records(records: DataFrame) -> DataFrame:
     # item of an array that must have just one more, the mark at its end.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last wins
     framed = F.concat(F.lit("["), "raw", F.lit(f',"{_END}"]'))
+    # Most records are plain objects. Their fields are read with fixed types, which takes a
+    # fraction of the time; the variant, which tells why a record is bad, is for the rest.
+    df = df.select("*", F.coalesce(F.col("raw").rlike(_plain_object()), F.lit(False)).alias("_plain"))
+    fixed = ", ".join(f"{name} {_SPARK_TYPE[kind]}" for name, kind in READING_FIELDS)
     # A generator's size is estimated as that of its input, so the input has the parsed
     # column already. Otherwise later joins would take the readings for a small table
     # and send them whole through the driver.
-    df = df.select("*", F.try_parse_json(framed).alias("_json"))
-    df = df.select("topic", "partition", "offset", "broker_ts", "raw",
+    df = df.select("*", F.try_parse_json(F.when(~F.col("_plain"), framed)).alias("_json"))
+    df = df.select("topic", "partition", "offset", "broker_ts", "raw", "_plain",
                    F.explode(F.array("_json")).alias("_parsed"))
     is_object = (F.coalesce(F.try_variant_get("_parsed", "$[1]", "string") == _END, F.lit(False))
                  & F.try_variant_get("_parsed", "$[2]", "variant").isNull() & F.col("raw").rlike(r"^\s*\{"))
     doc = F.when(is_object, F.col("_parsed"))
     names = [name for name, _ in READING_FIELDS]
-    # Small staged projections (extract, then kind, then typed value) keep each
-    # step within whole-stage code generation.
-    df = df.select("topic", "partition", "offset", "broker_ts", "raw", is_object.alias("_obj"),
+    # Small staged projections (extract, then kind, then typed value) keep the code
+    # generated for each step short.
+    df = df.select("topic", "partition", "offset", "broker_ts", "raw",
+                   F.from_json(F.when(F.col("_plain"), F.col("raw")), fixed).alias("_read"),
+                   (F.col("_plain") | is_object).alias("_obj"),
                    *[F.variant_get(doc, f"$[0].{n}", "variant").alias(f"_i_{n}") for n in names])
     df = df.select("*", *[F.schema_of_variant(f"_i_{n}").alias(f"_k_{n}") for n in names])
 
     values, wrong = {}, {}
-    empty = F.array().cast("array<string>")
     for name, kind in READING_FIELDS:
         item, item_kind = F.col(f"_i_{name}"), F.col(f"_k_{name}")
         ok = _kind_ok(item_kind, kind)
         if kind == "number":  # a literal such as 1e400 has no finite value
             ok = ok & (F.abs(F.try_variant_get(item, "$", "double")) < float("inf"))
-        values[name] = F.when(ok, F.try_variant_get(item, "$", _SPARK_TYPE[kind]))
-        wrong[name] = F.when(item.isNotNull() & (item_kind != "VOID") & ~ok,
-                             F.array(F.lit(name))).otherwise(empty)
-    # Concatenated in name order, so the list comes out sorted.
-    wrong_fields = F.concat(*[wrong[n] for n in sorted(wrong)])
+        values[name] = F.coalesce(f"_read.{name}", F.when(ok, F.try_variant_get(item, "$", _SPARK_TYPE[kind])))
+        wrong[name] = F.when(item.isNotNull() & (item_kind != "VOID") & ~ok, F.lit(name))
+    # In name order, so the list comes out sorted. Plain records have none. Spark splits up the code
+    # of a step with array_compact; with all steps in one method, that would be too long to compile.
+    wrong_fields = F.when(F.col("_read").isNotNull(), F.array().cast("array<string>")).otherwise(
+        F.array_compact(F.array(*[wrong[n] for n in sorted(wrong)])))
     fields = F.struct("_obj", *[v.alias(f"_v_{k}") for k, v in values.items()],
                       wrong_fields.alias("wrong_fields"))
     df = (df.select("topic", "partition", "offset", "broker_ts", "raw", fields.alias("_fields"))
