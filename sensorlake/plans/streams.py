@@ -78,24 +78,29 @@ def restart_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_documents(spark, table).select(*DOCUMENT_COLUMNS)
 
 
-def with_last_offset(parsed: DataFrame) -> DataFrame:
+def with_last_offset(records: DataFrame) -> DataFrame:
     """Add ``_top``, the largest offset of the partition: one row each, so that table is sent to
-    the readings, which stay where they are."""
-    top = parsed.groupBy("partition").agg(F.max("offset").alias("_top"))
-    return parsed.join(F.broadcast(top), "partition")
+    the records, which stay where they are."""
+    top = records.groupBy("partition").agg(F.max("offset").alias("_top"))
+    return records.join(F.broadcast(top), "partition")
+
+
+def overlapping_batches(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records below 60 % of their partition's largest offset, and those from 40 %. The log is cut
+    before it is parsed, so a batch parses its own records only, and each once."""
+    placed = with_last_offset(log)
+    return (placed.where(F.col("offset") < F.col("_top") * 0.6).drop("_top"),
+            placed.where(F.col("offset") >= F.col("_top") * 0.4).drop("_top"))
 
 
 def merge_document_batches(spark: SparkSession, data_dir: str, table: str) -> None:
     """Write a first batch of placeholder-scored documents (offsets below 60 % of their
     partition's largest), then merge an overlapping second batch (from 40 %) by
     row_id, twice, to show the merge is idempotent."""
-    parsed = ingest.parse_records(ingest.dedupe_records(messages(spark, data_dir)))
-    keyed = scoring.placeholder_predictions(with_last_offset(parsed))
-    first = keyed.where(F.col("offset") < F.col("_top") * 0.6)
-    second = keyed.where(F.col("offset") >= F.col("_top") * 0.4)
-    scoring.write_documents(scoring.to_documents(first), table, 1)
-    scoring.write_documents(scoring.to_documents(second), table, 2)
-    scoring.write_documents(scoring.to_documents(second), table, 2)
+    first, second = overlapping_batches(messages(spark, data_dir))
+    scoring.write_documents(scoring.score_records(first, None), table, 1)
+    scoring.write_documents(scoring.score_records(second, None), table, 2)
+    scoring.write_documents(scoring.score_records(second, None), table, 2)
 
 
 def upsert_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

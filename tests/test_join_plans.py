@@ -53,6 +53,14 @@ def test_last_offsets_are_sent_to_the_readings(spark, log_dir):
     assert "BuildRight" in joined and "SortMergeJoin" not in joined
 
 
+def test_a_batch_parses_its_own_records_once(spark, log_dir):
+    first, second = streams.overlapping_batches(messages.messages(spark, log_dir))
+    assert sorted(r.offset for r in first.collect()) == list(range(24))
+    assert sorted(r.offset for r in second.collect()) == list(range(16, 40))
+    documents = streams.scoring.score_records(first, None)
+    assert "parse_json" not in plan(first) and plan(documents).count("Generate explode") == 1
+
+
 def test_predictions_are_joined_by_sorting(spark, log_dir):
     parsed = messages.parsed_log(spark, log_dir)
     scores = messages.placeholder_scores_frame(parsed).select("row_id", "status_prediction")
