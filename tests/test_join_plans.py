@@ -71,3 +71,8 @@ def test_predictions_are_joined_by_sorting(spark, log_dir):
 def test_all_jobs_on_features_and_lateness_broadcast_nothing(spark, log_dir):
     for job in (messages.global_features, messages.feature_skew_daily):
         assert "BroadcastExchange" not in plan(job(spark, log_dir))
+
+
+def test_quality_report_broadcasts_only_daily_counts(spark, log_dir):
+    report = plan(messages.quality_report(messages.parsed_log(spark, log_dir)))
+    assert report.count("BroadcastExchange") <= 1 and report.count("SortMergeJoin") >= 2
