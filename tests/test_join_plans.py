@@ -58,7 +58,7 @@ def test_a_batch_parses_its_own_records_once(spark, log_dir):
     assert sorted(r.offset for r in first.collect()) == list(range(24))
     assert sorted(r.offset for r in second.collect()) == list(range(16, 40))
     documents = streams.scoring.score_records(first, None)
-    assert "parse_json" not in plan(first) and plan(documents).count("Generate explode") == 1
+    assert "Generate" not in plan(first) and plan(documents).count("Generate explode") == 1
 
 
 def test_predictions_are_joined_by_sorting(spark, log_dir):
